@@ -326,3 +326,106 @@ def build_warehouse(spark: SparkSession, root: str, warehouse: str | None = None
 
     report, _ = write_warehouse(spark, root, warehouse or fresh_folder(spark, "warehouse"))
     return report
+
+
+# Sampling over the loaded tables
+
+DEFAULT_SEED = 42
+
+
+def keyed_uniform(spark: SparkSession, root: str, seed: int = DEFAULT_SEED, tag: str = "sample") -> DataFrame:
+    from verdelake.functions.keyed import keyed_uniform as u
+
+    return loaded(spark, root).requests.select("request_id", u(seed, tag, "request_id").alias("u"))
+
+
+def sample_requests(
+    spark: SparkSession, root: str, seed: int = DEFAULT_SEED, tag: str = "sample", fraction: float = 0.1
+) -> DataFrame:
+    from verdelake.operators.sampling import sample_rows
+
+    return sample_rows(loaded(spark, root).requests, seed, tag, fraction)
+
+
+def draw_status(spark: SparkSession, root: str, seed: int = DEFAULT_SEED, tag: str = "status") -> DataFrame:
+    from verdelake.operators.sampling import draw_status as draw
+
+    return draw(loaded(spark, root).requests, seed, tag)
+
+
+def draw_outcome(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    from verdelake.operators.sampling import draw_outcome as draw
+    from verdelake.sources.extracts import read_activity_settings
+
+    load = loaded(spark, root)
+    return draw(load.requests, load.operators, read_activity_settings(spark, root), seed)
+
+
+def assign_random_customer(spark: SparkSession, root: str, seed: int = DEFAULT_SEED, tag: str = "customer") -> DataFrame:
+    from verdelake.operators.sampling import assign_random_customer as assign
+
+    load = loaded(spark, root)
+    return assign(load.requests, load.customers, seed, tag)
+
+
+def assign_operator_in_zone(spark: SparkSession, root: str, seed: int = DEFAULT_SEED, tag: str = "operator") -> DataFrame:
+    from verdelake.operators.sampling import assign_operator_in_zone as assign
+
+    load = loaded(spark, root)
+    return assign(load.requests, load.customers, load.operators, seed, tag)
+
+
+def assign_weighted_supplier(spark: SparkSession, root: str, seed: int = DEFAULT_SEED, tag: str = "supplier") -> DataFrame:
+    from verdelake.operators.sampling import assign_weighted_supplier as assign
+    from verdelake.sources.extracts import read_activity_settings
+
+    load = loaded(spark, root)
+    return assign(load.requests, load.operators, load.suppliers, read_activity_settings(spark, root), seed, tag)
+
+
+def inject_dirt(
+    spark: SparkSession, root: str, seed: int = DEFAULT_SEED, k_status: int = 12, k_amount: int = 8, k_copy: int = 4
+) -> DataFrame:
+    from verdelake.operators.sampling import inject_dirt as dirty
+
+    return dirty(loaded(spark, root).requests, seed, k_status, k_amount, k_copy)
+
+
+def ensure_zone_coverage(spark: SparkSession, root: str) -> DataFrame:
+    from verdelake.operators.sampling import ensure_zone_coverage as cover
+    from verdelake.sources.extracts import read_service_zones
+
+    return cover(loaded(spark, root).operators, read_service_zones(spark, root))
+
+
+def draw_visit_times(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    from verdelake.operators.sampling import draw_visit_times as draw
+
+    return draw(loaded(spark, root).requests, seed)
+
+
+# Approximate distinct customers
+
+
+def approx_active_customers(spark: SparkSession, root: str) -> DataFrame:
+    from verdelake.operators.sketches import approx_active_customers as approx
+
+    return approx(wide_view(spark, root))
+
+
+def approx_active_customers_total(spark: SparkSession, root: str) -> DataFrame:
+    from verdelake.operators.sketches import approx_distinct_total
+
+    return approx_distinct_total(loaded(spark, root).requests)
+
+
+# Partitioned copy of the requests
+
+
+def write_requests_by_period(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write loaded requests partitioned by month to `target` (default: a fresh shared folder)."""
+    from verdelake.config import fresh_folder
+    from verdelake.sources.partitioned import write_requests_by_period as write
+
+    report, _ = write(spark, loaded(spark, root).requests, target or fresh_folder(spark, "requests_by_period"))
+    return report
