@@ -429,3 +429,29 @@ def write_requests_by_period(spark: SparkSession, root: str, target: str | None
 
     report, _ = write(spark, loaded(spark, root).requests, target or fresh_folder(spark, "requests_by_period"))
     return report
+
+
+# CSV extracts
+
+
+def export_requests_csv(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the raw request extract as CSV under `target` and return the files read back as text."""
+    from verdelake.config import fresh_folder
+    from verdelake.sources.csv_files import export_requests_csv as export
+    from verdelake.sources.csv_files import read_csv
+
+    path = target or fresh_folder(spark, "requests_csv")
+    export(_raw_requests(spark, root), path)
+    return read_csv(spark, path, REQUEST_FIELDS, [])
+
+
+def read_requests_csv(spark: SparkSession, root: str, source: str | None = None) -> DataFrame:
+    """Read request CSV extracts from `source` (default: a fresh CSV export of the raw extract)."""
+    from verdelake.config import fresh_folder
+    from verdelake.sources.csv_files import export_requests_csv as export
+    from verdelake.sources.csv_files import read_requests_csv as read
+
+    if source is None:
+        source = fresh_folder(spark, "requests_csv")
+        export(_raw_requests(spark, root), source)
+    return read(spark, source)
