@@ -455,3 +455,64 @@ def read_requests_csv(spark: SparkSession, root: str, source: str | None = None)
         source = fresh_folder(spark, "requests_csv")
         export(_raw_requests(spark, root), source)
     return read(spark, source)
+
+
+# Streaming
+
+
+def _stream_load(spark: SparkSession, root: str, source: str, folder: str, max_files_per_trigger: int | None) -> str:
+    from verdelake.streaming.load import run_folder, start_load_stream
+
+    load = loaded(spark, root)
+    paths = run_folder(folder)
+    q = start_load_stream(
+        spark, source, paths["log"], paths["checkpoint"], load.customers, load.suppliers, load.operators, max_files_per_trigger
+    )
+    q.awaitTermination()
+    return paths["log"]
+
+
+def stream_load_requests(
+    spark: SparkSession, root: str, source: str, folder: str | None = None, max_files_per_trigger: int | None = 1
+) -> DataFrame:
+    """Stream the landed request files in folder `source` through the incremental load.
+
+    The dimensions are the loaded dimensions of the extracts in `root`.
+    Returns the loaded requests of the load log kept in `folder`.
+    """
+    from verdelake.config import fresh_folder
+    from verdelake.streaming.load import loaded_requests
+
+    folder = folder or fresh_folder(spark, "stream")
+    return loaded_requests(spark, _stream_load(spark, root, source, folder, max_files_per_trigger))
+
+
+def stream_daily_kpis(
+    spark: SparkSession, root: str, source: str, folder: str | None = None, max_files_per_trigger: int | None = 1
+) -> DataFrame:
+    """Stream the load of `source`, then per-day KPIs over it; return the current per-day figures."""
+    from verdelake.config import fresh_folder
+    from verdelake.streaming import aggregates
+
+    folder = folder or fresh_folder(spark, "stream")
+    log = _stream_load(spark, root, source, folder, max_files_per_trigger)
+    f = aggregates.folders(folder)
+    load = loaded(spark, root)
+    aggregates.start_daily_kpis(
+        spark, log, f["daily_groups"], f["daily_checkpoint"], load.suppliers, load.operators
+    ).awaitTermination()
+    return aggregates.daily_kpis(spark, f["daily_groups"])
+
+
+def stream_hourly_requests(
+    spark: SparkSession, root: str, source: str, folder: str | None = None, max_files_per_trigger: int | None = 1
+) -> DataFrame:
+    """Stream the load of `source`, then hourly visit counts over it; return the current counts."""
+    from verdelake.config import fresh_folder
+    from verdelake.streaming import aggregates
+
+    folder = folder or fresh_folder(spark, "stream")
+    log = _stream_load(spark, root, source, folder, max_files_per_trigger)
+    f = aggregates.folders(folder)
+    aggregates.start_hourly_counts(spark, log, f["hourly_counts"], f["hourly_checkpoint"]).awaitTermination()
+    return aggregates.hourly_counts(spark, f["hourly_counts"])
