@@ -22,14 +22,17 @@ ODD = [
 def test_round_trip_keeps_values(spark, scratch_dir):
     df = spark.createDataFrame(ODD, ", ".join(f"{c} string" for c in REQUEST_FIELDS))
     path = os.path.join(scratch_dir, "out")
-    write_csv(df, path, REQUEST_FIELDS, files=2)
-    files = glob.glob(os.path.join(path, "**", "*.txt"), recursive=True)
+    run = write_csv(df, path, REQUEST_FIELDS, files=2)
+    files = glob.glob(os.path.join(run, "files", "**", "*.txt"), recursive=True)
     assert files
     for f in files:
         data = open(f, "rb").read()
         assert data.startswith(",".join(REQUEST_FIELDS).encode() + b"\r\n")
         assert b"\r\n" in data
-    back = read_csv(spark, path, REQUEST_FIELDS, [])
+    # A second export replaces the first for readers.
+    write_csv(df.limit(0), path, REQUEST_FIELDS, files=1)
+    assert read_csv(spark, path, REQUEST_FIELDS, []).count() == 0
+    back = read_csv(spark, run + "/files", REQUEST_FIELDS, [])
     expected = [tuple(None if v in (None, "") else v for v in r) for r in ODD]
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(expected, key=repr)
 

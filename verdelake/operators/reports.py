@@ -141,6 +141,22 @@ def _kpi_panel(kpis: DataFrame, panel: str) -> DataFrame:
     return _panel(wide.unpivot([], KPI_COLUMNS, "label", "value"), panel, "label", "value")
 
 
+def dashboard(
+    requests: DataFrame,
+    view: DataFrame,
+    zone: str | None = None,
+    period: str | None = None,
+    activity: str | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """The dashboard: its filter options, listed from the unsliced view, and its report for one slice.
+
+    Options never depend on the chosen slice, so the lists do not cascade.
+    """
+    from verdelake.operators.views import filter_options
+
+    return filter_options(view), dashboard_report(requests, view, zone, period, activity)
+
+
 def dashboard_report(
     requests: DataFrame,
     view: DataFrame,

@@ -314,7 +314,8 @@ def requests_by_weekday(spark, root, zone=None, period=None, activity=None) -> D
 def dashboard_report(spark, root, zone=None, period=None, activity=None) -> DataFrame:
     load = loaded(spark, root)
     view = views.enrich_requests(load.requests, load.suppliers, load.operators)
-    return reports.dashboard_report(load.requests, view, zone, period, activity)
+    _options, report = reports.dashboard(load.requests, view, zone, period, activity)
+    return report
 
 
 # The load

@@ -247,13 +247,14 @@ def plan_load_from(cleaned: Cleaned, stage=_no_stage) -> Load:
     """All outputs of the load. `stage(df, name)` may materialise an intermediate result.
 
     The batch writer passes a stage that writes a result once and reads it
-    back. Three results are staged: the cleaned dimensions and the cleaned
-    requests (each read again by the key checks), and the classified requests
-    (read by both the loaded table and the quarantine).
+    back. Staged are the cleaned extracts (each read again by the key
+    checks), the loaded dimensions (read by the reference checks of the
+    requests, and final tables themselves) and the classified requests (read by
+    both the loaded table and the quarantine).
     """
     cleaned = cleaned.staged(stage)
     classified = {t: classify_dimension(getattr(cleaned, t), t) for t in DIMENSIONS}
-    dims = {t: typed_dimension(classified[t], t) for t in DIMENSIONS}
+    dims = {t: stage(typed_dimension(classified[t], t), t) for t in DIMENSIONS}
     req_classified = stage(classify_requests(cleaned.requests, dims), "classified_requests")
     requests = typed_requests(req_classified)
     quarantine = reduce(

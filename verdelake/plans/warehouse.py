@@ -68,8 +68,16 @@ def build_warehouse(
 
     run_dir = os.path.join(warehouse, "runs", _new_run_id())
 
+    final = set()
+
     def stage(df: DataFrame, name: str) -> DataFrame:
-        path = os.path.join(run_dir, "_stage", name)
+        # Loaded dimensions are final tables; other results go to _stage.
+        if name in TABLES:
+            path = os.path.join(run_dir, name)
+            df = _conform(df, name)
+            final.add(name)
+        else:
+            path = os.path.join(run_dir, "_stage", name)
         df.write.mode("errorifexists").parquet(path)
         return spark.read.parquet(path)
 
@@ -77,7 +85,8 @@ def build_warehouse(
     written = {}
     for table, df in load.tables().items():
         path = os.path.join(run_dir, table)
-        _conform(df, table).write.mode("errorifexists").parquet(path)
+        if table not in final:
+            _conform(df, table).write.mode("errorifexists").parquet(path)
         written[table] = spark.read.parquet(path).count()
 
     # Every cleaned request row (and every row excluded for an unparseable
@@ -130,7 +139,6 @@ def read_published(spark: SparkSession, warehouse: str) -> Load:
 
 
 _LOADED: dict[tuple[str, str], str] = {}
-_CLEANED: dict[tuple[str, str], str] = {}
 
 
 def _memo_key(spark: SparkSession, root: str) -> tuple[str, str]:
@@ -153,16 +161,13 @@ def loaded(spark: SparkSession, root: str) -> Load:
 
 
 def cleaned_once(spark: SparkSession, root: str) -> Cleaned:
-    """The cleaned extracts of `root`, written once per application to the shared folder.
+    """The cleaned extracts of `root`, as staged by the application's load.
 
     The checks read the cleaned tables several times (keys, references,
-    nulls); reading stored files avoids re-running the cleaning for each.
+    nulls); the load has already written them once, so they are read from its
+    run folder instead of being cleaned again.
     """
-    key = _memo_key(spark, root)
-    folder = _CLEANED.get(key)
+    loaded(spark, root)
+    run = _LOADED[_memo_key(spark, root)]
     cleaned = clean_extracts(Extracts.read(spark, root))
-    if folder is None:
-        folder = fresh_folder(spark, "cleaned")
-        cleaned.staged(lambda df, name: df.write.mode("errorifexists").parquet(os.path.join(folder, name)) or df)
-        _CLEANED[key] = folder
-    return cleaned.staged(lambda df, name: spark.read.parquet(os.path.join(folder, name)))
+    return cleaned.staged(lambda df, name: spark.read.parquet(os.path.join(run, "_stage", name)))

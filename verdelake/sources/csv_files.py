@@ -8,7 +8,9 @@ Spark's CSV writer takes a one-character line separator, so lines are
 composed with Spark string functions and written by the text writer with
 `lineSep="\\r\\n"`. To give every file its header, rows are hashed into
 buckets, each bucket gets one header row, and each bucket is written by one
-task into its own folder, header first.
+task into its own folder, header first. Each export is a new run folder,
+published by a marker written last, so a new export replaces the old one for
+readers without deleting anything.
 
 Reading binds columns by header name: the header lines of all files are found
 in one scan, files are grouped by header layout, and each group is read by
@@ -19,6 +21,8 @@ that group's header.
 from __future__ import annotations
 
 import os
+import time
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,9 +51,14 @@ def csv_line(columns: list[str]) -> Column:
     return F.concat_ws(",", *[csv_field(F.col(c).cast("string")) for c in columns])
 
 
-def write_csv(df: DataFrame, path: str, columns: list[str], files: int | None = None) -> None:
-    """Write `columns` of `df` as CSV files under `path`, replacing earlier output there."""
+def write_csv(df: DataFrame, path: str, columns: list[str], files: int | None = None) -> str:
+    """Write `columns` of `df` as CSV files into a new run folder of `path` and publish it.
+
+    Earlier exports stay on disk but are replaced for readers: `read_csv` of
+    `path` reads the newest published run. Returns the run folder.
+    """
     spark = df.sparkSession
+    run = os.path.join(path, "runs", time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:12])
     n = files or max(1, df.rdd.getNumPartitions())
     header = ",".join(columns)
     body = df.select(
@@ -61,16 +70,31 @@ def write_csv(df: DataFrame, path: str, columns: list[str], files: int | None =
     lines = heads.unionByName(body).repartition("bucket").sortWithinPartitions("bucket", "order")
     (
         lines.select("value", "bucket")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("bucket")
         .option("lineSep", "\r\n")
-        .text(path)
+        .text(os.path.join(run, "files"))
+    )
+    spark.createDataFrame([(os.path.basename(run),)], "run_id string").coalesce(1).write.text(
+        os.path.join(run, "_published")
     )
+    return run
+
+
+def published_files(spark: SparkSession, path: str) -> str:
+    """The file folder of the newest published export under `path`, or `path` itself for plain CSV folders."""
+    try:
+        row = spark.read.text(os.path.join(path, "runs", "*", "_published")).agg(F.max("value").alias("r")).first()
+    except Exception:
+        return path
+    if row is None or row.r is None:
+        return path
+    return os.path.join(path, "runs", row.r, "files")
 
 
-def export_requests_csv(requests: DataFrame, path: str) -> None:
-    """The eight request fields in fixed order; other columns are not written."""
-    write_csv(requests.select(*REQUEST_FIELDS), path, REQUEST_FIELDS)
+def export_requests_csv(requests: DataFrame, path: str) -> str:
+    """The eight request fields in fixed order; other columns are not written. Returns the run folder."""
+    return write_csv(requests.select(*REQUEST_FIELDS), path, REQUEST_FIELDS)
 
 
 def _header_layouts(spark: SparkSession, path: str, columns: list[str]) -> list[tuple[str, list[str]]]:
@@ -92,6 +116,7 @@ def read_csv(
     """
     tokens = list(null_tokens or [])
     parts = []
+    path = published_files(spark, path)
     for _, files in _header_layouts(spark, path, columns):
         df = (
             spark.read.option("header", "true")
