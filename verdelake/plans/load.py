@@ -171,35 +171,32 @@ def typed_dimension(classified: DataFrame, table: str) -> DataFrame:
 def classify_requests(cleaned: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Add `reason` to cleaned requests; orphans are tested against the loaded dimensions.
 
-    The three reference checks each reduce the pending rows to their distinct
-    ids, so the request rows themselves are only joined to the (usually small)
-    sets of missing ids.
+    Duplicate ids and missing references are found on distinct ids (partial
+    aggregations), and the usually small sets of offending ids are joined back
+    to the rows, so the whole classification is one pass over the rows. A
+    reference missing from the loaded dimension is missing whichever row holds
+    it, so the missing sets are taken from all cleaned rows; the first-reason
+    order then decides what a row is quarantined for.
     """
     flagged = flag_keys(cleaned, keys_in_many_rows(cleaned, "request_id").select("request_id"), "request_id", "__dup")
-    first = _first_reason(
+    refs = [
+        ("customer_id", "customers", "__oc"),
+        ("supplier_id", "suppliers", "__os"),
+        ("operator_id", "operators", "__oo"),
+    ]
+    for col, table, flag in refs:
+        flagged = flag_keys(flagged, missing_references(cleaned, col, dims[table], col), col, flag)
+    reason = _first_reason(
         [
             (NULL_REQUIRED, any_null(REQUIRED["requests"])),
             (UNPARSEABLE, parse_visit_time("requested_at").isNull()),
             (DUPLICATE_KEY, F.col("__dup")),
+            (ORPHAN_CUSTOMER, F.col("__oc")),
+            (ORPHAN_SUPPLIER, F.col("__os")),
+            (ORPHAN_OPERATOR, F.col("__oo")),
         ]
     )
-    staged = flagged.withColumn("reason", first).drop("__dup")
-    pending = staged.where(F.col("reason").isNull())
-    rejected = staged.where(F.col("reason").isNotNull())
-    refs = [
-        ("customer_id", "customers", "__oc"),
-        ("supplier_id", "suppliers", "__os"),
-        ("operator_id", "operators", "__oo"),
-    ]
-    missing = {col: missing_references(pending, col, dims[table], col) for col, table, _ in refs}
-    checked = pending
-    for col, _, flag in refs:
-        checked = flag_keys(checked, missing[col], col, flag)
-    checked = checked.withColumn(
-        "reason",
-        _first_reason([(ORPHAN_CUSTOMER, F.col("__oc")), (ORPHAN_SUPPLIER, F.col("__os")), (ORPHAN_OPERATOR, F.col("__oo"))]),
-    ).drop("__oc", "__os", "__oo")
-    return checked.unionByName(rejected)
+    return flagged.withColumn("reason", reason).drop("__dup", "__oc", "__os", "__oo")
 
 
 def typed_requests(classified: DataFrame) -> DataFrame:
