@@ -41,3 +41,14 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the shared root for one run of a job."""
     return os.path.join(shared_root(spark), "verdelake", purpose, uuid.uuid4().hex)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The reliable checkpoint folder: the cluster's setting, or one under the shared folder when unset."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    folder = os.path.join(shared_root(spark), "verdelake", "checkpoints")
+    sc.setCheckpointDir(folder)
+    return folder

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from verdelake.config import ensure_checkpoint_dir
+
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     cond = None
@@ -43,6 +45,7 @@ def prefix_sums(
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.withColumn("weight", w).repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     tagged = ordered.withColumn("__pid", F.spark_partition_id()).withColumn("__mid", F.monotonically_increasing_id())
+    ensure_checkpoint_dir(df.sparkSession)
     tagged = tagged.checkpoint(eager=True)
     chunks = tagged.groupBy(*group_cols, "__pid").agg(
         F.sum("weight").alias("__chunk"), F.min("__mid").alias("__first"), F.count(F.lit(1)).alias("__rows")
