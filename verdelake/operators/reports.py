@@ -128,7 +128,11 @@ def requests_by_weekday(requests: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
-def _panel(df: DataFrame, panel: str, label, value) -> DataFrame:
+def _panel(df: DataFrame, panel: str | None, label, value) -> DataFrame:
+    if panel is None:
+        return df.select(
+            F.col("panel"), F.col("label").cast("string"), F.col("n").cast("decimal(20,2)").alias("value")
+        )
     return df.select(
         F.lit(panel).alias("panel"),
         (F.col(label) if isinstance(label, str) else label).cast("string").alias("label"),
@@ -167,25 +171,43 @@ def dashboard_report(
     """Every figure of the dashboard for one slice, in long form (panel, label, value).
 
     Panels: global (the bare request table, ignoring the slice), kpi, trend,
-    top_suppliers, zone, activity, hour and status. The slice is cached by the
-    caller if it wants the panels to share one scan.
+    top_suppliers, zone, activity, hour and status. The five count panels come
+    from one aggregation over grouping sets (one scan of the slice, partial
+    aggregation before the shuffle); the KPIs and the supplier ranking each
+    need their own grouping (per customer, per supplier name).
     """
     s = slice_requests(view, zone, period, activity)
-    trend = request_trend(s, period)
-    status = status_counts(s).unpivot([], ["completed", "cancelled", "late"], "which", "n")
-    status_label = (
-        F.when(F.col("which") == "completed", F.lit(COMPLETED))
-        .when(F.col("which") == "cancelled", F.lit(CANCELLED))
-        .otherwise(F.lit(LATE))
+    bucket = F.col("period") if period is None else F.to_date("requested_at").cast("string")
+    dims = s.select(
+        bucket.alias("trend"),
+        F.col("zone"),
+        F.col("activity"),
+        F.hour("requested_at").cast("string").alias("hour"),
+        F.col("status"),
+    )
+    panels_cols = ["trend", "zone", "activity", "hour", "status"]
+    counts = dims.groupingSets([[c] for c in panels_cols], *panels_cols).agg(
+        F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid")
+    )
+    # grouping_id has one bit per column, the first column being the highest
+    # bit; a set of one column leaves only that column's bit at zero.
+    width = len(panels_cols)
+    which = None
+    for i, c in enumerate(panels_cols):
+        gid = (1 << width) - 1 - (1 << (width - 1 - i))
+        cond = F.col("gid") == F.lit(gid)
+        which = F.when(cond, F.lit(c)) if which is None else which.when(cond, F.lit(c))
+    label = F.coalesce(*[F.col(c) for c in panels_cols])
+    long = counts.select(which.alias("panel"), label.alias("label"), F.col("n"))
+    spread_counts = long.where(F.col("panel") != "status")
+    statuses = s.sparkSession.createDataFrame([(COMPLETED,), (CANCELLED,), (LATE,)], "label string")
+    status = statuses.join(long.where(F.col("panel") == "status").select("label", "n"), "label", "left").select(
+        F.lit("status").alias("panel"), "label", F.coalesce("n", F.lit(0)).alias("n")
     )
     panels = [
         _kpi_panel(global_kpis(requests), "global"),
         _kpi_panel(sliced_kpis(s), "kpi"),
-        _panel(trend, "trend", "bucket", "request_count"),
+        _panel(spread_counts.unionByName(status), None, None, None),
         _panel(top_suppliers(s), "top_suppliers", "supplier_name", "revenue"),
-        _panel(requests_by_zone(s), "zone", "zone", "request_count"),
-        _panel(requests_by_activity(s), "activity", "activity", "request_count"),
-        _panel(requests_by_hour(s), "hour", "hour", "request_count"),
-        _panel(status, "status", status_label, "n"),
     ]
     return reduce(DataFrame.unionByName, panels)

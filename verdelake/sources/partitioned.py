@@ -22,10 +22,12 @@ def write_requests_by_period(spark: SparkSession, requests: DataFrame, target: s
     """Write every request once into the folder of its period; return rows written per period."""
     run = os.path.join(target, "runs", time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:12])
     data = os.path.join(run, "requests")
-    # One shuffle by period keeps each month's rows in few tasks, so a month
-    # folder holds a few large files instead of one small file per task.
+    # A range shuffle on (period, request_id) gives each task a contiguous
+    # slice of one or two months: a month folder holds a few large files, and
+    # a large month is still written by many tasks, never by one.
     with_period = requests.withColumn("period", period("requested_at"))
-    with_period.repartition("period").write.partitionBy("period").mode("errorifexists").parquet(data)
+    ranged = with_period.repartitionByRange("period", "request_id")
+    ranged.write.partitionBy("period").mode("errorifexists").parquet(data)
     spark.createDataFrame([(os.path.basename(run),)], "run_id string").coalesce(1).write.text(
         os.path.join(run, "_published")
     )
