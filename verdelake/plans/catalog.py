@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdelake.operators import cleaning, dates, kpis, quality, reports, views
-from verdelake.plans.load import DIMENSIONS, Extracts, clean_extracts, violation_counts
+from verdelake.plans.load import DIMENSIONS, violation_counts
 from verdelake.plans.warehouse import build_warehouse as write_warehouse
 from verdelake.plans.warehouse import cleaned_once, loaded
 from verdelake.schema import REQUEST_FIELDS, SUPPLIER_FIELDS
