@@ -1,4 +1,7 @@
-"""Small changes to the hand-written extracts, each exercising one rule of the load."""
+"""Small changes to the hand-written extracts, each exercising one rule of the load.
+
+The added request rows are made up for the tests.
+"""
 
 from __future__ import annotations
 

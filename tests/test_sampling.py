@@ -129,6 +129,7 @@ def test_inject_dirt_cleans_back(spark, load):
 
 
 def test_zone_coverage_moves_only_spares(spark, load):
+    # Two made-up zones with no operator yet.
     zones = spark.createDataFrame([("Zona Nuova A", "nord"), ("Zona Nuova B", "sud")], "zone string, area string").unionByName(
         read_service_zones(spark, data_dir("sf0.001"))
     )

@@ -125,6 +125,12 @@ def parse_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_load(spark: SparkSession, root: str) -> DataFrame:
+    """Rule violations of a load of `root`, one row per (table_name, rule) with violations.
+
+    These counts are the gate of `verdelake.plans.warehouse.build_warehouse(strict=True)`,
+    which raises LoadRejected and publishes nothing when any count is above zero,
+    leaving the previously published star schema in place.
+    """
     return violation_counts(_cleaned(spark, root))
 
 
