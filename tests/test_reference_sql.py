@@ -59,3 +59,27 @@ def test_approx_customers_within_bounds(spark, tables):
     total = catalog.approx_active_customers_total(spark, root).first().approx_customers
     distinct = con.sql(QUERIES["active_customers"]).fetchall()[0][0]
     assert abs(total - distinct) <= 0.02 * distinct
+
+
+SLICES = [
+    {"zone": "Valdorso"},
+    {"period": "2026-03"},
+    {"zone": "Piana Lunga", "period": "2026-05", "activity": "Tutoraggio piante"},
+    {"zone": "Nessuna"},
+]
+
+
+@pytest.mark.parametrize("slice_", SLICES)
+def test_sliced_queries_match_reference(spark, slice_):
+    from verdelake.plans.reference_sql import LOADED_TABLES, _kpis
+
+    root = data_dir("sf0.01")
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    where = " AND ".join(f"{k} = '{v}'" for k, v in slice_.items())
+    source = f"(SELECT * FROM wide WHERE {where})"
+    expected = _rows(con.sql(LOADED_TABLES + _kpis(source)).fetchall())
+    assert _rows(catalog.sliced_kpis(spark, root, **slice_).collect()) == expected
+    trend = _rows(con.sql(LOADED_TABLES + f"SELECT zone, count(*) FROM {source} GROUP BY 1").fetchall())
+    assert _rows(catalog.requests_by_zone(spark, root, **slice_).collect()) == trend
