@@ -10,7 +10,8 @@ it with the smallest hash. Equal windows have equal anchors, so they reach the
 same subtree, and neighbouring windows mostly share one, so a stretch of text
 travels once for all of them. Anchors that occur once cannot begin a repeat and
 are dropped at once. One that is too frequent for a subtree in memory is
-lengthened to the whole window, where counting is all that is left to do.
+lengthened to the whole window. Its subtree is then a single node, so a 128-bit
+digest stands for the words and counting is all that is left to do.
 """
 
 from __future__ import annotations
@@ -19,15 +20,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verdelake.llm.staging import staged
-from verdelake.llm.words import blocks, phrases
+from verdelake.llm.words import blocks, phrases, word_hashes
 
 LENGTH = 35
 ANCHOR = 8
-SUBTREE = 40_000
+SUBTREE = 20_000
 KEY = ["doc_id", "text_key"]
 
 
@@ -68,21 +71,41 @@ def _anchors(length: int, anchor: int):
     return run
 
 
-def _stretches(length: int, each: bool):
-    """The words behind every place of a document: one text for all its windows, or one for `each`."""
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress the texts, which are shuffled twice."""
+    packer = zstandard.ZstdCompressor(level=1)
+    for batch in batches:
+        texts = pa.array([packer.compress(t.as_py().encode()) for t in batch.column("text")], pa.binary())
+        yield batch.set_column(batch.schema.get_field_index("text"), "text", texts)
+
+
+def _unpack(texts: pa.Array) -> Iterator[list[bytes]]:
+    """The words of each packed text."""
+    unpacker = zstandard.ZstdDecompressor()
+    for text in texts:
+        yield unpacker.decompress(text.as_py()).split()
+
+
+def _stretches(length: int):
+    """The words behind every place of a document.
+
+    A rare anchor gives one text for all its windows, a frequent one (its
+    `anchor` is null from here on) a digest for each.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(len(batch)):
-                words = batch.column("text")[row].as_py().encode().split()
+            for row, words in enumerate(_unpack(batch.column("text"))):
                 out = []
                 for place in batch.column("places")[row].as_py():
                     begin, windows = place["start"], place["windows"]
-                    parts = [(begin + i, 1) for i in range(windows)] if each else [(begin, windows)]
-                    out += [(at, n, place["anchor"], b" ".join(words[at : at + n + length - 1])) for at, n in parts]
+                    if place["frequent"]:
+                        for at in range(begin, begin + windows):
+                            out.append((at, 1, None, xxhash.xxh3_128_digest(b" ".join(words[at : at + length]))))
+                    else:
+                        out.append((begin, windows, place["anchor"], b" ".join(words[begin : begin + windows + length - 1])))
                 kinds = (pa.int32(), pa.int32(), pa.int64(), pa.binary())
                 columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), kinds, strict=True)]
-                columns[3] = columns[3].cast(pa.string())
                 keys = [batch.column(c).take(pa.array(np.full(len(out), row))) for c in KEY]
                 yield pa.RecordBatch.from_arrays([*keys, *columns], names=[*KEY, "start", "windows", "anchor", "words"])
 
@@ -115,11 +138,9 @@ def deep_nodes(words: np.ndarray, ends: np.ndarray, depth: int) -> np.ndarray:
 
 def _subtree(length: int):
     def run(table: pa.Table) -> pa.Table:
-        texts = table.column("words")
-        _, _, block = next(blocks(texts, max(1, texts.nbytes)))
-        starts, ends, first = block.words()
+        words, first = word_hashes(table.column("words"))
         owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
-        found = deep_nodes(block.hashes(starts, ends), first[1:][owner], length) >= 0
+        found = deep_nodes(words, first[1:][owner], length) >= 0
         edge = np.diff(np.concatenate([[0], found, [0]]))
         begin, end = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
         # A stretch ends with length - 1 words that start no window, so no run of repeats leaves it.
@@ -133,50 +154,53 @@ def _subtree(length: int):
     return run
 
 
-def repeated_passages(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, subtree: int = SUBTREE) -> DataFrame:
+def _with_places(packed: DataFrame, places: DataFrame, how: str = "inner") -> DataFrame:
+    """Join documents to what is known of them, `places` having its own names for the keys."""
+    return packed.join(places, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")), how)
+
+
+def repeated_passages(
+    docs: DataFrame, packed: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, subtree: int = SUBTREE
+) -> DataFrame:
     """Stretches of words in which every window of `length` words also starts elsewhere.
 
-    `docs` has `doc_id`, `text_key` and `text`. Returns `doc_id`, `text_key`,
-    `start` and `end` (in words, end exclusive); stretches may overlap.
-    `subtree` bounds both how often an anchor may occur in a subtree and the
-    mean number of stretches in one.
+    `docs` and `packed` have `doc_id`, `text_key` (a hash of the text) and `text`,
+    the latter compressed. Returns `id`, `key`, `start` and `end` (in words, end
+    exclusive); stretches may overlap. `subtree` bounds both how often an anchor
+    may occur in a subtree and the mean number of stretches in one.
+
+    Of documents with equal text, one enters the trees; all are repeats from
+    end to end.
     """
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    key = f"doc_id {kind}, text_key long"
-    rows = staged(docs.select("text", *KEY).mapInArrow(_anchors(length, anchor), f"{key}, start int, windows int, anchor long"), "anchors")
+    keys = ", ".join(f"{c} {docs.schema[c].dataType.simpleString()}" for c in KEY)
+    anchors = docs.select(*KEY, "text").mapInArrow(_anchors(length, anchor), f"{keys}, start int, windows int, anchor long")
+    rows = staged(anchors, "anchors")
     counts = rows.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    place = F.struct("start", "windows", "anchor")
-    places = staged(
-        rows.join(counts, "anchor")
-        .withColumn("frequent", F.col("n") > subtree)
-        .groupBy(*KEY)
-        .agg(
-            F.collect_list(F.when(~F.col("frequent"), place)).alias("rare"),
-            F.collect_list(F.when(F.col("frequent"), place)).alias("frequent"),
-        ),
-        "anchors",
-    )
-
-    def stretches(which: str, each: bool) -> DataFrame:
-        own = places.where(F.size(which) > 0).select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), F.col(which).alias("places"))
-        named = docs.join(own, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
-        return named.select(*KEY, "text", "places").mapInArrow(_stretches(length, each), f"{key}, start int, windows int, anchor long, words string")
-
-    total, often = places.agg(F.sum(F.size("rare")), F.sum(F.size("frequent"))).first()
-    trees = stretches("rare", False).withColumn("tree", F.pmod(F.col("anchor"), F.lit(1 + (total or 0) // subtree)))
-    found = trees.groupBy("tree").applyInArrow(_subtree(length), f"{key}, start int, end int")
-    if often:
-        windows = staged(stretches("frequent", True), "windows")
-        several = windows.groupBy("words").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        found = found.unionByName(windows.join(several, "words").select(*KEY, "start", (F.col("start") + length).alias("end")))
-    return found
+    counts = staged(counts, "anchors")  # joined as a table of its own, a frequent anchor can be split
+    place = F.struct("start", "windows", "anchor", (F.col("n") > subtree).alias("frequent"))
+    places = rows.join(counts, "anchor").groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
+    places = staged(places.agg(F.collect_list(place).alias("places")), "anchors")
+    copies = places.groupBy("key").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    copies = staged(copies, "copies")
+    places = places.join(copies, "key", "left")
+    copied = places.where("n > 1").select("id", "key", F.lit(0).alias("start"), F.lit(2**31 - 1).alias("end"))
+    places = places.where("n is null or id <=> first").select("id", "key", "places")
+    named = _with_places(packed, places).select(*KEY, "text", "places")
+    stretches = f"{keys}, start int, windows int, anchor long, words binary"
+    stretches = staged(named.mapInArrow(_stretches(length), stretches), "stretches")
+    rare, windows = stretches.where("anchor is not null"), stretches.where("anchor is null")
+    rare = rare.withColumn("tree", F.pmod(F.col("anchor"), F.lit(1 + rare.count() // subtree)))
+    found = rare.groupBy("tree").applyInArrow(_subtree(length), f"{keys}, start int, end int")
+    several = windows.groupBy("words").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    several = staged(several, "stretches")
+    again = windows.join(several, "words").select(*KEY, "start", (F.col("start") + length).alias("end"))
+    return found.union(again).toDF("id", "key", "start", "end").union(copied)
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
-        for text, spans in zip(batch.column("text"), batch.column("spans"), strict=True):
-            words = text.as_py().encode().split()
+        for words, spans in zip(_unpack(batch.column("text")), batch.column("spans"), strict=True):
             stays = np.ones(len(words), bool)
             for span in spans.as_py() or ():
                 stays[span["start"] : span["end"]] = False
@@ -201,10 +225,11 @@ def remove_repeats(docs: DataFrame, carry: list[str] | None = None, length: int
         F.struct(*(carry or ["doc_id"])).alias("document"),
         "doc_id",
         F.coalesce("text", F.lit("")).alias("text"),
-        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_key"),
+        F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"),
     )
-    spans = repeated_passages(rows.select(*KEY, "text"), length, anchor, subtree)
-    spans = spans.groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    named = rows.join(spans, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")), "left")
+    packed = rows.mapInArrow(_pack, rows.withColumn("text", F.lit(b"")).schema)
+    spans = repeated_passages(rows, packed, length, anchor, subtree)
+    spans = spans.groupBy("id", "key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    named = _with_places(packed, spans, "left").select("document", "text", "spans")
     kind = rows.schema["document"].dataType.simpleString()
-    return named.select("document", "text", "spans").mapInArrow(_remove, f"document {kind}, n_words long, n_removed long, kept_text string")
+    return named.mapInArrow(_remove, f"document {kind}, n_words long, n_removed long, kept_text string")

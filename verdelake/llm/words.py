@@ -16,7 +16,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 TABLE = np.random.Generator(np.random.PCG64(20)).integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -81,6 +81,16 @@ class Block:
         return tally(flags, self.bounds)
 
 
+def word_hashes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a column, and the bounds of each text among them."""
+    hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for _, _, block in blocks(texts):
+        starts, ends, first = block.words()
+        hashes.append(block.hashes(starts, ends))
+        counts.append(np.diff(first))
+    return np.concatenate(hashes), np.concatenate(counts).cumsum()
+
+
 def tally(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sums of values[bounds[i]:bounds[i + 1]]."""
     sums = np.zeros(len(values) + 1, np.int64)
