@@ -29,9 +29,15 @@ def build_session(master: str | None = None, app_name: str = "verdelake", **conf
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder for job state: spark.checkpoint.dir, else the SQL warehouse folder."""
+    """The cluster's shared folder for job state, named by spark.checkpoint.dir.
+
+    Where that is unset, a local session uses its SQL warehouse folder. On a
+    cluster that folder may be the driver's own disk, so an error is raised.
+    """
     conf = spark.sparkContext.getConf()
     root = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and not spark.sparkContext.master.split("[")[0] == "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_verdelake")
     return root
@@ -42,6 +48,12 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return os.path.join(shared_root(spark), "verdelake", purpose, uuid.uuid4().hex)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job itself has written in this run."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The reliable checkpoint folder: the cluster's setting, or one under the shared folder when unset."""
     sc = spark.sparkContext

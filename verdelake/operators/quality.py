@@ -57,11 +57,11 @@ def check_primary_key(tables: dict[str, DataFrame], keys: dict[str, str] | None
 def flag_keys(df: DataFrame, keys: DataFrame, column: str, flag: str) -> DataFrame:
     """Add boolean `flag`: true where df[column] is one of the (unique) values in `keys`.
 
-    A left join on a set of distinct keys never multiplies rows; a null never
-    matches.
+    A left join on a set of distinct keys never multiplies rows; a null matches
+    only a null among the keys.
     """
     k = keys.select(F.col(keys.columns[0]).alias("__key")).distinct().withColumn(flag, F.lit(True))
-    joined = df.join(k, df[column] == k["__key"], "left").drop("__key")
+    joined = df.join(k, df[column].eqNullSafe(k["__key"]), "left").drop("__key")
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
@@ -119,3 +119,31 @@ def apply_defaults(df: DataFrame, defaults: dict[str, object] | None = None) ->
                 lit = lit.cast("int")
             out = out.withColumn(column, lit)
     return out
+
+
+def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per (table_name, column_name): type, rows, nulls, distinct values, least and greatest value as text.
+
+    Values are first counted per (column, value) with partial sums, so a value
+    with very many rows is one row per task.
+    """
+    parts = []
+    for name, df in tables.items():
+        for field in df.schema.fields:
+            value = F.col(field.name)
+            per = df.groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("n"))
+            parts.append(
+                per.agg(
+                    F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+                    F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_rows"),
+                    F.count("value").alias("distinct_values"),
+                    F.min("value").cast("string").alias("min_value"),
+                    F.max("value").cast("string").alias("max_value"),
+                ).select(
+                    F.lit(name).alias("table_name"),
+                    F.lit(field.name).alias("column_name"),
+                    F.lit(field.dataType.simpleString()).alias("data_type"),
+                    "*",
+                )
+            )
+    return reduce(DataFrame.unionByName, parts)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdelake.operators.kpis import KPI_COLUMNS, global_kpis, sliced_kpis
+from verdelake.functions.rounding import round_ratio_half_up
 from verdelake.operators.views import exclude_cancelled, slice_requests
 from verdelake.schema import CANCELLED, COMPLETED, LATE, MONEY
 
@@ -211,3 +212,33 @@ def dashboard_report(
         _panel(top_suppliers(s), "top_suppliers", "supplier_name", "revenue"),
     ]
     return reduce(DataFrame.unionByName, panels)
+
+
+def supplier_revenue_share(view: DataFrame) -> DataFrame:
+    """Live revenue of each supplier name per zone and month, and its percentage of all there."""
+    group = ["zone", "period"]
+    per = exclude_cancelled(view).groupBy(*group, "supplier_name")
+    per = per.agg(F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY).alias("revenue"))
+    total = F.sum("revenue").over(Window.partitionBy(*group)).cast("double")
+    share = F.when(total != 0, 100 * F.col("revenue").cast("double") / total)
+    return per.select(*group, "supplier_name", "revenue", share.alias("share_pct"))
+
+
+def customer_retention(requests: DataFrame) -> DataFrame:
+    """Customers of each first month with a request in each month since, and their share of the cohort.
+
+    Requests are reduced to (customer, month) before anything else, at most one
+    row per customer and month.
+    """
+    months = requests.select("customer_id", F.date_trunc("month", "requested_at").cast("date").alias("month")).distinct()
+    first = months.groupBy("customer_id").agg(F.min("month").alias("first"))
+    cells = months.join(first, "customer_id").groupBy("first", "month").agg(F.count(F.lit(1)).alias("customers"))
+    sizes = cells.where("first = month").select("first", F.col("customers").alias("cohort_size"))
+    return cells.join(sizes, "first").select(
+        F.date_format("first", "yyyy-MM").alias("cohort"),
+        F.date_format("month", "yyyy-MM").alias("period"),
+        F.months_between("month", "first").cast("int").alias("months_after"),
+        "customers",
+        "cohort_size",
+        round_ratio_half_up(F.col("customers"), F.col("cohort_size"), 100).alias("retention_pct"),
+    )

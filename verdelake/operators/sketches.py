@@ -1,10 +1,8 @@
-"""Approximate distinct customers with mergeable HyperLogLog sketches.
+"""Approximate distinct customers with HyperLogLog registers.
 
-Each cell keeps a DataSketches HLL sketch of its customer ids; a sketch is a
-few kilobytes whatever the cell's size, sketches of cells merge into the
-sketch of any union of cells, and the estimate does not depend on partitioning
-or row order. A customer holding a large share of the requests is one
-register update per task.
+A cell keeps a few kilobytes of registers whatever its size. A register holds a
+maximum, so the estimate is the same for any partitioning and row order, and a
+customer with a large share of the requests is one update per task.
 """
 
 from __future__ import annotations
@@ -12,26 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CELL_LG_K = 14
-TOTAL_LG_K = 16
-
-
-def customer_sketches(view: DataFrame, keys: list[str], lg_k: int = CELL_LG_K) -> DataFrame:
-    """Per cell: a customer sketch and the exact request count."""
-    return view.groupBy(*keys).agg(
-        F.hll_sketch_agg(F.col("customer_id"), lg_k).alias("sketch"), F.count(F.lit(1)).alias("request_count")
-    )
+ERROR = 0.01
 
 
 def approx_active_customers(view: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Estimated distinct customers per (zone, period), bounded by [1, request_count]."""
     keys = keys or ["zone", "period"]
-    cells = customer_sketches(view, keys)
-    est = F.hll_sketch_estimate("sketch").cast("double")
-    bounded = F.least(F.greatest(est, F.lit(1.0)), F.col("request_count").cast("double"))
+    cells = view.groupBy(*keys).agg(
+        F.approx_count_distinct("customer_id", ERROR).cast("double").alias("estimate"),
+        F.count(F.lit(1)).alias("request_count"),
+    )
+    bounded = F.least(F.greatest("estimate", F.lit(1.0)), F.col("request_count").cast("double"))
     return cells.select(*keys, bounded.alias("approx_customers"), "request_count")
 
 
-def approx_distinct_total(df: DataFrame, column: str = "customer_id", lg_k: int = TOTAL_LG_K) -> DataFrame:
+def approx_distinct_total(df: DataFrame, column: str = "customer_id") -> DataFrame:
     """One row: estimated distinct values of `column` over the whole table."""
-    return df.agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), lg_k)).cast("double").alias("approx_customers"))
+    return df.agg(F.approx_count_distinct(column, ERROR).cast("double").alias("approx_customers"))

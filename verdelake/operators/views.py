@@ -38,7 +38,9 @@ def enrich_requests(requests: DataFrame, suppliers: DataFrame, operators: DataFr
     s = suppliers.select("supplier_id", "supplier_name", "supply_category")
     o = operators.select("operator_id", "activity", "zone")
     joined = requests.join(s, "supplier_id").join(o, "operator_id")
-    return joined.withColumn("period", period("requested_at")).select(*WIDE_COLUMNS)
+    if "period" not in requests.columns:  # loaded requests have it as their folder
+        joined = joined.withColumn("period", period("requested_at"))
+    return joined.select(*WIDE_COLUMNS)
 
 
 def slice_requests(
@@ -89,6 +91,7 @@ def filter_options(view: DataFrame) -> DataFrame:
 
     values = (
         view.select("zone", "period", "activity")
+        .distinct()
         .unpivot([], ["zone", "period", "activity"], "filter", "value")
         .where(F.col("value").isNotNull())
         .distinct()

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdelake.operators import cleaning, dates, kpis, quality, reports, views
-from verdelake.plans.load import DIMENSIONS, violation_counts
+from verdelake.plans.load import DIMENSIONS, Cleaned, Extracts, clean_extracts, violation_counts
 from verdelake.plans.warehouse import build_warehouse as write_warehouse
-from verdelake.plans.warehouse import cleaned_once, loaded
+from verdelake.plans.warehouse import loaded
 from verdelake.schema import REQUEST_FIELDS, SUPPLIER_FIELDS
 from verdelake.sources.extracts import read_extract
 
@@ -65,7 +65,7 @@ def drop_empty_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_requests(spark: SparkSession, root: str) -> DataFrame:
-    return _cleaned(spark, root).requests
+    return cleaning.clean_requests(_raw_requests(spark, root))
 
 
 def clean_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -83,8 +83,8 @@ def clean_operators(spark: SparkSession, root: str) -> DataFrame:
 # Checks
 
 
-def _cleaned(spark: SparkSession, root: str):
-    return cleaned_once(spark, root)
+def _cleaned(spark: SparkSession, root: str) -> Cleaned:
+    return clean_extracts(Extracts.read(spark, root))
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
@@ -101,25 +101,25 @@ def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_defaults(spark: SparkSession, root: str) -> DataFrame:
-    return quality.apply_defaults(_cleaned(spark, root).requests)
+    return quality.apply_defaults(clean_requests(spark, root))
 
 
 def parse_violations(spark: SparkSession, root: str) -> DataFrame:
     """Valid-status raw rows whose present amount, duration or time does not parse, one row per field."""
     from verdelake.functions.parse import parse_visit_time
 
-    groups = _cleaned(spark, root).request_groups
+    rows = cleaning.prepare_requests(_raw_requests(spark, root).select(*REQUEST_FIELDS))
+    bad_amount, bad_duration = cleaning.bad_amount(), cleaning.bad_duration()
     bad_time = F.col("requested_at").isNotNull() & parse_visit_time("requested_at").isNull()
     checks = F.array(
-        F.when(F.col("bad_amount"), F.struct(F.lit("amount").alias("field"), F.col("amount_text").alias("value"))),
+        F.when(bad_amount, F.struct(F.lit("amount").alias("field"), F.col("amount_text").alias("value"))),
         F.when(
-            F.col("bad_duration"), F.struct(F.lit("duration_min").alias("field"), F.col("duration_text").alias("value"))
+            bad_duration, F.struct(F.lit("duration_min").alias("field"), F.col("duration_text").alias("value"))
         ),
         F.when(bad_time, F.struct(F.lit("requested_at").alias("field"), F.col("requested_at").alias("value"))),
     )
-    failing = groups.where(F.col("bad_amount") | F.col("bad_duration") | bad_time)
-    repeated = failing.select("*", F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int"))).alias("_"))
-    return repeated.select("request_id", F.explode(F.filter(checks, lambda x: x.isNotNull())).alias("v")).select(
+    failing = rows.where(bad_amount | bad_duration | bad_time)
+    return failing.select("request_id", F.explode(F.filter(checks, lambda x: x.isNotNull())).alias("v")).select(
         "request_id", "v.field", "v.value"
     )
 
@@ -178,7 +178,7 @@ def uncovered_zones(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_timestamp(spark: SparkSession, root: str) -> DataFrame:
-    return dates.parse_timestamp(_cleaned(spark, root).requests)
+    return dates.parse_timestamp(clean_requests(spark, root))
 
 
 def add_date_key(spark: SparkSession, root: str) -> DataFrame:
@@ -318,10 +318,43 @@ def requests_by_weekday(spark, root, zone=None, period=None, activity=None) -> D
 
 
 def dashboard_report(spark, root, zone=None, period=None, activity=None) -> DataFrame:
+    """Every figure of the dashboard for one slice, in long form."""
+    return dashboard(spark, root, zone, period, activity)[1]
+
+
+def dashboard(spark, root, zone=None, period=None, activity=None) -> tuple[DataFrame, DataFrame]:
+    """What a dashboard page shows: the values its three filters offer, and its figures for one slice.
+
+    The filters always offer every value of the unsliced view.
+    """
     load = loaded(spark, root)
     view = views.enrich_requests(load.requests, load.suppliers, load.operators)
-    _options, report = reports.dashboard(load.requests, view, zone, period, activity)
-    return report
+    return reports.dashboard(load.requests, view, zone, period, activity)
+
+
+def kpis_by_activity(spark, root, zone=None, period=None) -> DataFrame:
+    """The four KPIs of each service category, each inside its own requests."""
+    return kpis.grouped_kpis(_slice(spark, root, zone, period, None), ["activity"])
+
+
+def supplier_revenue_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each supplier name's share of live revenue per operator zone and month."""
+    return reports.supplier_revenue_share(wide_view(spark, root))
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers of each first month come back in each later month."""
+    return reports.customer_retention(loaded(spark, root).requests)
+
+
+def describe_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Register the loaded tables for SQL under their names, and profile their columns."""
+    tables = loaded(spark, root).tables()
+    tables["requests"] = tables["requests"].drop("period")
+    del tables["quarantine"]
+    for name, table in tables.items():
+        table.createOrReplaceTempView(name)
+    return quality.profile_columns(tables)
 
 
 # The load

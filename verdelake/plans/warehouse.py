@@ -1,30 +1,35 @@
 """Writing and publishing the star schema.
 
 A load writes every table of one run into its own folder,
-`<warehouse>/runs/<run_id>/<table>`, and publishes the run last by writing a
-one-line marker `<warehouse>/runs/<run_id>/_published`. Readers take the newest
-run that has a marker, so a crash or a rejected load leaves the previously
+`<warehouse>/runs/<run_id>/<table>`, and publishes the run last (see
+`verdelake.sources.publishing`). A crash or a rejected load leaves the previously
 published tables untouched, and no file of an earlier run is ever deleted.
 Parquet has no multi-table transaction; publishing by marker gives one.
 
+The requests table has a folder for each month, so a month's figures read that
+month alone.
+
 The classified rows are written once to the run's `_stage` folder and read
 back, which cuts the lineage of the cleaning plan: the loaded tables and the
 quarantine are plain filters of stored files, and a lost executor re-reads
-them instead of recomputing the cleaning.
+them instead of recomputing the cleaning. The folder is removed once the run is
+published.
 """
 
 from __future__ import annotations
 
 import os
-import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from verdelake.config import fresh_folder
-from verdelake.plans.load import Cleaned, Extracts, Load, clean_extracts, plan_load_from, violation_counts
+from verdelake.config import fresh_folder, remove_folder
+from verdelake.operators.dates import period
+from verdelake.plans.load import Extracts, Load, clean_extracts, plan_load_from, violation_counts
 from verdelake.schema import STAR_SCHEMA
+from verdelake.sources.extracts import extracts_version
+from verdelake.sources.publishing import newest_run, new_run, publish
 
 TABLES = ["customers", "suppliers", "operators", "dates", "requests", "quarantine"]
 
@@ -38,10 +43,6 @@ class LoadRejected(RuntimeError):
         super().__init__(f"load rejected, nothing published: {detail}")
 
 
-def _new_run_id() -> str:
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:12]
-
-
 def _conform(df: DataFrame, table: str) -> DataFrame:
     """Cast to the fixed schema of a star-schema table, columns in schema order."""
     schema = STAR_SCHEMA.get(table)
@@ -66,7 +67,7 @@ def build_warehouse(
         if bad:
             raise LoadRejected(sorted(bad))
 
-    run_dir = os.path.join(warehouse, "runs", _new_run_id())
+    run_dir = new_run(warehouse)
 
     final = set()
 
@@ -86,7 +87,12 @@ def build_warehouse(
     for table, df in load.tables().items():
         path = os.path.join(run_dir, table)
         if table not in final:
-            _conform(df, table).write.mode("errorifexists").parquet(path)
+            df = _conform(df, table)
+            if table == "requests":
+                # Contiguous slices of the months: few files each, and many tasks for a large month.
+                df = df.withColumn("period", period("requested_at")).repartitionByRange("period", "request_id")
+            writer = df.write.mode("errorifexists")
+            (writer.partitionBy("period") if table == "requests" else writer).parquet(path)
         written[table] = spark.read.parquet(path).count()
 
     # Every cleaned request row (and every row excluded for an unparseable
@@ -105,9 +111,8 @@ def build_warehouse(
     if written["requests"] + quarantined_requests != staged + excluded:
         raise RuntimeError("request rows do not reconcile; run not published: " + run_dir)
 
-    spark.createDataFrame([(os.path.basename(run_dir),)], "run_id string").coalesce(1).write.mode(
-        "errorifexists"
-    ).text(os.path.join(run_dir, "_published"))
+    publish(spark, run_dir)
+    remove_folder(spark, os.path.join(run_dir, "_stage"))
     report = spark.createDataFrame(
         [(t, int(written[t])) for t in TABLES], "table_name string, rows_written bigint"
     )
@@ -116,19 +121,14 @@ def build_warehouse(
 
 def latest_run(spark: SparkSession, warehouse: str) -> str | None:
     """Path of the newest published run of `warehouse`, or None."""
-    try:
-        markers = spark.read.text(os.path.join(warehouse, "runs", "*", "_published"))
-        row = markers.agg(F.max("value").alias("run")).first()
-    except Exception:
-        return None
-    if row is None or row.run is None:
-        return None
-    return os.path.join(warehouse, "runs", row.run)
+    return newest_run(spark, warehouse)
 
 
 def read_run(spark: SparkSession, run_dir: str) -> Load:
     """The tables of one published run as a Load."""
-    return Load(**{t: spark.read.parquet(os.path.join(run_dir, t)) for t in TABLES})
+    tables = {t: spark.read.parquet(os.path.join(run_dir, t)) for t in TABLES if t != "requests"}
+    months = StructType([*STAR_SCHEMA["requests"].fields, StructField("period", StringType())])
+    return Load(requests=spark.read.schema(months).parquet(os.path.join(run_dir, "requests")), **tables)
 
 
 def read_published(spark: SparkSession, warehouse: str) -> Load:
@@ -138,36 +138,20 @@ def read_published(spark: SparkSession, warehouse: str) -> Load:
     return read_run(spark, run)
 
 
-_LOADED: dict[tuple[str, str], str] = {}
-
-
-def _memo_key(spark: SparkSession, root: str) -> tuple[str, str]:
-    return (spark.sparkContext.applicationId, os.path.abspath(root) if "://" not in root else root)
+_LOADED: dict[tuple[str, str], tuple[int, str]] = {}
 
 
 def loaded(spark: SparkSession, root: str) -> Load:
-    """The loaded star schema of the extracts in `root`, built once per Spark application.
+    """The loaded star schema of the extracts in `root` as they are now.
 
     The first call runs build_warehouse into a fresh folder under the cluster's
-    shared folder (spark.checkpoint.dir); later calls in the same application
-    read the published run, so a dashboard's many figures share one load.
+    shared folder (spark.checkpoint.dir). Later calls in the same application
+    read that run, so a dashboard's many figures share one load, until a file of
+    the extracts changes; then they are loaded anew.
     """
-    key = _memo_key(spark, root)
-    run = _LOADED.get(key)
-    if run is None:
+    key, version = (spark.sparkContext.applicationId, root), extracts_version(spark, root)
+    known = _LOADED.get(key)
+    if known is None or known[0] != version:
         _, run = build_warehouse(spark, root, fresh_folder(spark, "warehouse"))
-        _LOADED[key] = run
-    return read_run(spark, run)
-
-
-def cleaned_once(spark: SparkSession, root: str) -> Cleaned:
-    """The cleaned extracts of `root`, as staged by the application's load.
-
-    The checks read the cleaned tables several times (keys, references,
-    nulls); the load has already written them once, so they are read from its
-    run folder instead of being cleaned again.
-    """
-    loaded(spark, root)
-    run = _LOADED[_memo_key(spark, root)]
-    cleaned = clean_extracts(Extracts.read(spark, root))
-    return cleaned.staged(lambda df, name: spark.read.parquet(os.path.join(run, "_stage", name)))
+        known = _LOADED[key] = version, run
+    return read_run(spark, known[1])

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,22 +40,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster when the input has fewer splits than cores.
-
-    A file written as a single Parquet row group cannot be split, so the
-    CPU-heavy cleaning that follows would run in one task. Such an input is by
-    definition small (fewer splits than cores), so it is spread and kept in
-    memory and on disk; the cache also stops the optimizer from moving the
-    parsing filters back below the spreading shuffle. A large extract made of
-    many files already has enough splits and is returned unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores).persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def read_extract(spark: SparkSession, root: str, table: str, landing: bool = False) -> DataFrame:
     """The raw extract feeding star-schema table `table` (requests, customers, ...).
 
@@ -67,7 +50,7 @@ def read_extract(spark: SparkSession, root: str, table: str, landing: bool = Fal
     cols = [F.col(c).cast("string").alias(c) for c in FIELDS[table]]
     if landing and table == "requests":
         cols += [F.col(c) for c in LANDING_FIELDS]
-    return spread(df.select(*cols))
+    return df.select(*cols)
 
 
 def read_service_zones(spark: SparkSession, root: str) -> DataFrame:
@@ -78,3 +61,14 @@ def read_activity_settings(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, ACTIVITY_SETTINGS).select(
         "activity", "min_minutes", "max_minutes", "preferred_categories"
     )
+
+
+def extracts_version(spark: SparkSession, root: str) -> int:
+    """A number that changes when a file of the four extracts is added, removed or replaced.
+
+    It comes from the files' names, sizes and times of change; their content is not read.
+    """
+    paths = [table_path(root, name) for name in EXTRACTS.values()]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    mark = F.xxhash64("path", "length", F.unix_micros("modificationTime")).cast("decimal(38,0)")
+    return int(files.agg(F.sum(mark)).first()[0] or 0)

@@ -9,18 +9,17 @@ month filter reads only that month's folder.
 from __future__ import annotations
 
 import os
-import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdelake.operators.dates import period
+from verdelake.sources.publishing import new_run, newest_run, publish
 
 
 def write_requests_by_period(spark: SparkSession, requests: DataFrame, target: str) -> tuple[DataFrame, str]:
     """Write every request once into the folder of its period; return rows written per period."""
-    run = os.path.join(target, "runs", time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:12])
+    run = new_run(target)
     data = os.path.join(run, "requests")
     # A range shuffle on (period, request_id) gives each task a contiguous
     # slice of one or two months: a month folder holds a few large files, and
@@ -28,15 +27,14 @@ def write_requests_by_period(spark: SparkSession, requests: DataFrame, target: s
     with_period = requests.withColumn("period", period("requested_at"))
     ranged = with_period.repartitionByRange("period", "request_id")
     ranged.write.partitionBy("period").mode("errorifexists").parquet(data)
-    spark.createDataFrame([(os.path.basename(run),)], "run_id string").coalesce(1).write.text(
-        os.path.join(run, "_published")
-    )
+    publish(spark, run)
     report = spark.read.parquet(data).groupBy("period").agg(F.count(F.lit(1)).alias("rows_written"))
     return report, run
 
 
 def read_requests_by_period(spark: SparkSession, target: str) -> DataFrame:
     """The newest published copy; filter on `period` to read single month folders."""
-    markers = spark.read.text(os.path.join(target, "runs", "*", "_published"))
-    run = markers.agg(F.max("value").alias("run")).first().run
-    return spark.read.parquet(os.path.join(target, "runs", run, "requests"))
+    run = newest_run(spark, target)
+    if run is None:
+        raise FileNotFoundError(f"no published copy in {target}")
+    return spark.read.parquet(os.path.join(run, "requests"))
