@@ -15,5 +15,5 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     as generated row numbers, are fixed from here on.
     """
     path = fresh_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)  # mostly text, written once and read once or twice
     return df.sparkSession.read.schema(df.schema).parquet(path)
