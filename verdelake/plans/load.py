@@ -14,6 +14,7 @@ against the loaded dimension keys, after the dimensions' own quarantine.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 from functools import reduce
 
@@ -45,6 +46,7 @@ from verdelake.schema import (
     SUPPLIER_FIELDS,
     UNPARSEABLE,
 )
+from verdelake.sources.csv_files import read_csv_extract
 from verdelake.sources.extracts import read_extract
 
 DIMENSIONS = ["customers", "suppliers", "operators"]
@@ -64,6 +66,11 @@ class Extracts:
     def read(cls, spark: SparkSession, root: str) -> "Extracts":
         return cls(**{t: read_extract(spark, root, t) for t in ["requests", *DIMENSIONS]})
 
+    @classmethod
+    def read_csv(cls, spark: SparkSession, folder: str) -> "Extracts":
+        """From CSV files with the source's own headers, in a subfolder for each table."""
+        return cls(**{t: read_csv_extract(spark, os.path.join(folder, t), t) for t in ["requests", *DIMENSIONS]})
+
 
 @dataclass
 class Cleaned:

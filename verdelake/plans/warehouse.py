@@ -52,16 +52,16 @@ def _conform(df: DataFrame, table: str) -> DataFrame:
 
 
 def build_warehouse(
-    spark: SparkSession, root: str, warehouse: str, strict: bool = False
+    spark: SparkSession, source: str | Extracts, warehouse: str, strict: bool = False
 ) -> tuple[DataFrame, str]:
-    """Load the extracts of folder `root` into a new run of `warehouse` and publish it.
+    """Load the extracts of `source`, a folder of tables or the extracts themselves, into a new run of `warehouse` and publish it.
 
     Rows that break a rule go to the quarantine table with their reason. With
     `strict=True` the load is refused (LoadRejected) unless every violation
     count of `validate_load` is zero, and nothing is written. Returns the
     report (table_name, rows_written) and the path of the published run.
     """
-    cleaned = clean_extracts(Extracts.read(spark, root))
+    cleaned = clean_extracts(Extracts.read(spark, source) if isinstance(source, str) else source)
     if strict:
         bad = [(r.table_name, r.rule, int(r.violations)) for r in violation_counts(cleaned).collect()]
         if bad:
