@@ -160,16 +160,9 @@ def assign_weighted_supplier(
 def smallest_k(df: DataFrame, k: int, order: list[Column], key: str) -> DataFrame:
     """The k rows first in `order` (ties broken by `key`), as the set of their keys.
 
-    For a k that fits a task the plan is a per-partition top-k merged into one
-    partition (at most k rows per task travel); a larger k ranks the rows with
-    a distributed sort instead.
+    Each task keeps its own first k keys, and only those are merged.
     """
-    if k <= 0:
-        return df.select(key).limit(0)
-    if k <= 100_000:
-        return df.orderBy(*order, F.col(key)).limit(k).select(key)
-    ranked = dense_index(df.select(key, *[o.alias(f"__o{i}") for i, o in enumerate(order)]), [], [f"__o{i}" for i in range(len(order))] + [key])
-    return ranked.where(F.col("idx") < k).select(key)
+    return df.orderBy(*order, F.col(key)).select(key).limit(max(k, 0))
 
 
 def _amount_text(amount: Column) -> Column:
@@ -203,10 +196,9 @@ def inject_dirt(
         F.when(F.col("__comma"), F.translate(amount, ".", ",")).otherwise(amount).alias("amount"),
         F.col("duration_min").cast("string").alias("duration_min"),
         F.when(F.col("__up"), F.upper("status")).otherwise(F.col("status")).alias("status"),
-        "__copy",
+        F.explode(F.sequence(F.lit(1), F.when(F.col("__copy"), 2).otherwise(1))),
     )
-    copies = text.where("__copy")
-    return text.unionByName(copies).select(*REQUEST_FIELDS)
+    return text.select(*REQUEST_FIELDS)
 
 
 def ensure_zone_coverage(operators: DataFrame, zones: DataFrame) -> DataFrame:

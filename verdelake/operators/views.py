@@ -33,14 +33,21 @@ WIDE_COLUMNS = [
 ]
 
 
+def locate_requests(requests: DataFrame, operators: DataFrame) -> DataFrame:
+    """Requests inner-joined to their operator (activity, zone), plus period.
+
+    Every loaded request has a supplier, so figures that name none need only this.
+    """
+    joined = requests.join(operators.select("operator_id", "activity", "zone"), "operator_id")
+    if "period" not in requests.columns:  # loaded requests have it as their folder
+        joined = joined.withColumn("period", period("requested_at"))
+    return joined
+
+
 def enrich_requests(requests: DataFrame, suppliers: DataFrame, operators: DataFrame) -> DataFrame:
     """Requests inner-joined to supplier (name, category) and operator (activity, zone), plus period."""
     s = suppliers.select("supplier_id", "supplier_name", "supply_category")
-    o = operators.select("operator_id", "activity", "zone")
-    joined = requests.join(s, "supplier_id").join(o, "operator_id")
-    if "period" not in requests.columns:  # loaded requests have it as their folder
-        joined = joined.withColumn("period", period("requested_at"))
-    return joined.select(*WIDE_COLUMNS)
+    return locate_requests(requests.join(s, "supplier_id"), operators).select(*WIDE_COLUMNS)
 
 
 def slice_requests(

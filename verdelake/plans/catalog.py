@@ -30,6 +30,12 @@ def wide_view(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _slice(spark, root, zone=None, period=None, activity=None) -> DataFrame:
+    """A slice for figures that name no supplier."""
+    load = loaded(spark, root)
+    return views.slice_requests(views.locate_requests(load.requests, load.operators), zone, period, activity)
+
+
+def _wide_slice(spark, root, zone=None, period=None, activity=None) -> DataFrame:
     return views.slice_requests(wide_view(spark, root), zone, period, activity)
 
 
@@ -198,7 +204,7 @@ def enrich_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def slice_requests(spark, root, zone=None, period=None, activity=None) -> DataFrame:
-    return _slice(spark, root, zone, period, activity)
+    return _wide_slice(spark, root, zone, period, activity)
 
 
 def exclude_cancelled(spark: SparkSession, root: str) -> DataFrame:
@@ -253,7 +259,7 @@ def kpis_by_month(spark, root, zone=None, activity=None) -> DataFrame:
 
 
 def kpi_grid(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.grouped_kpis(wide_view(spark, root), ["zone", "period", "activity"])
+    return kpis.grouped_kpis(_slice(spark, root), ["zone", "period", "activity"])
 
 
 def reconcile_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -293,15 +299,15 @@ def status_counts(spark, root, zone=None, period=None, activity=None) -> DataFra
 
 
 def revenue_by_supplier(spark, root, zone=None, period=None, activity=None) -> DataFrame:
-    return reports.revenue_by_supplier(_slice(spark, root, zone, period, activity))
+    return reports.revenue_by_supplier(_wide_slice(spark, root, zone, period, activity))
 
 
 def top_suppliers(spark, root, zone=None, period=None, activity=None) -> DataFrame:
-    return reports.top_suppliers(_slice(spark, root, zone, period, activity))
+    return reports.top_suppliers(_wide_slice(spark, root, zone, period, activity))
 
 
 def top_suppliers_by_zone(spark, root, period=None, activity=None) -> DataFrame:
-    return reports.top_suppliers_by_zone(_slice(spark, root, None, period, activity))
+    return reports.top_suppliers_by_zone(_wide_slice(spark, root, None, period, activity))
 
 
 def monthly_trend_by_activity(spark, root, zone=None) -> DataFrame:
