@@ -74,6 +74,19 @@ def test_source_mix(spark, odd_docs, no_docs):
     assert mix_sources(no_docs).count() == 0
 
 
+def test_small_sources_meet_their_targets_beside_large_ones(spark):
+    docs = [row(i, prose(i, 3000), "a") for i in range(40)] + [row(100 + i, prose(i, 500), "small") for i in range(4)]
+    docs += [row(200, prose(1, 7), "tiny"), row(201, prose(2, 60), None)]
+    found = mix_sources(spark.createDataFrame(docs, SCHEMA), carry=["source"], slots=64).collect()
+    taken, target = Counter(), {}
+    for r in found:
+        taken[r.document.source] += r.taken
+        target[r.document.source] = r.target
+        assert r.document.source == "a" or r.taken == r.starts * r["size"] == 3 * r["size"]
+    assert target["small"] == 6000 and target["tiny"] == 21 and target[None] == 180
+    assert abs(taken["a"] - target["a"]) <= 120  # a block
+
+
 def test_best_fit_over_counts():
     draw = random.Random(6)
     for _ in range(50):

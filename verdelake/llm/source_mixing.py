@@ -1,9 +1,10 @@
 """Mix sources to target weights with a low-discrepancy schedule.
 
 Every source is shuffled and laid end to end in words, then cut into blocks of
-equal length. The schedule is a sequence of slots; slot n lies at the
-fractional part of n times the golden ratio, and the source whose stretch of
-cumulative target weight holds that point fills it. The k-th slot of a source
+equal length, which follows its own size: a small source has small blocks and
+meets its target as closely as a large one. The schedule is a sequence of slots; slot n lies at the
+fractional part of n times the golden ratio, and the source whose stretch holds
+that point fills it. Stretches are as long as the blocks a source is to give. The k-th slot of a source
 takes its k-th block, starting over when the source is used up. At any point of
 the schedule each source has had its share to within a few blocks.
 """
@@ -17,6 +18,7 @@ from verdelake.llm.staging import staged
 from verdelake.operators.ranking import prefix_sums
 
 SLOTS = 1 << 18
+LEAST_BLOCKS = 1 << 10
 GRID = 4096
 GOLDEN = 0.6180339887498949
 EPOCHS = 3
@@ -61,29 +63,35 @@ def source_targets(sizes: DataFrame, epochs: int = EPOCHS) -> DataFrame:
     return rows.select("source", "source_size", target.alias("target"))
 
 
-def schedule(targets: DataFrame, slots: int, block: int, epochs: int = EPOCHS) -> DataFrame:
-    """`slot`, `source` and `block` (its number within the source) for `slots` slots of `block` words."""
+def schedule(targets: DataFrame) -> DataFrame:
+    """`slot`, `source` and `block` (its number within the source) for every slot that a source fills.
+
+    `targets` has `source`, its number of `blocks`, and `picks`, how many it is
+    to give. A stretch is as long as its source's share of all picks. Among any
+    N slots in a row the largest gap between points is below 2 / N, so twice as
+    many slots as picks give every source all of its own; then it stops.
+    """
     spark = targets.sparkSession
     upto = Window.orderBy(F.col("source").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
-    share = F.col("target") / F.sum("target").over(Window.partitionBy())
+    wanted = targets.where("picks > 0")
+    picks, sources = wanted.agg(F.coalesce(F.sum("picks"), F.lit(0)), F.count(F.lit(1))).first()
+    cells = max(GRID, sources)
     stretch = (
-        targets.where("target > 0")
-        .withColumn("share", share)
-        .withColumn("high", F.sum("share").over(upto))
-        .withColumn("low", F.coalesce(F.lag("high").over(Window.orderBy(F.col("source").asc_nulls_last())), F.lit(0.0)))
-        .withColumn("cell", F.explode(F.sequence(F.floor(F.col("low") * GRID), F.floor(F.col("high") * GRID))))
+        wanted.withColumn("upto", F.sum("picks").over(upto))
+        .withColumn("high", F.col("upto") / picks)
+        .withColumn("low", (F.col("upto") - F.col("picks")) / picks)
+        .withColumn("cell", F.explode(F.sequence(F.floor(F.col("low") * cells), F.floor(F.col("high") * cells))))
     )
     point = (F.col("slot") * F.lit(GOLDEN)) % 1
-    points = spark.range(slots).select(F.col("id").alias("slot"), point.alias("point"))
-    points = points.withColumn("cell", F.floor(F.col("point") * GRID))
+    points = spark.range(2 * picks).select(F.col("id").alias("slot"), point.alias("point"))
+    points = points.withColumn("cell", F.floor(F.col("point") * cells))
     rank = F.row_number().over(Window.partitionBy("source").orderBy("slot")) - 1
-    blocks = F.ceil(F.col("source_size") / block)
     return (
         points.join(stretch, "cell")
         .where((F.col("low") <= F.col("point")) & (F.col("point") < F.col("high")))
         .withColumn("rank", rank)
-        .where(F.col("rank") < blocks * epochs)
-        .select("slot", "source", (F.col("rank") % blocks).cast("long").alias("block"))
+        .where(F.col("rank") < F.col("picks"))
+        .select("slot", "source", (F.col("rank") % F.col("blocks")).cast("long").alias("block"))
     )
 
 
@@ -100,7 +108,8 @@ def mix_sources(docs: DataFrame, carry: list[str] | None = None, slots: int = SL
     result.
 
     Word offsets in a source come from range-partitioned prefix sums, so no
-    source has to fit one task. The schedule has `slots` slots at any size.
+    source has to fit one task. The sources share `slots` blocks evenly, but each
+    has at least `LEAST_BLOCKS`, or one for each of its words if those are fewer.
     """
     rows = staged(
         docs.select(
@@ -113,16 +122,27 @@ def mix_sources(docs: DataFrame, carry: list[str] | None = None, slots: int = SL
         "mix-words",
     )
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    total = sizes.agg(F.sum("source_size")).first()[0] or 0
-    block = max(1, -(-total // slots))
-    targets = staged(source_targets(sizes, epochs), "mix-targets")
-    uses = schedule(targets, -(-total // block), block, epochs).groupBy("source", "block").count()
+    blocks = F.least("source_size", F.greatest(F.floor(F.lit(slots) / F.count(F.lit(1)).over(Window.partitionBy())), F.lit(LEAST_BLOCKS)))
+    targets = source_targets(sizes, epochs).withColumn("blocks", blocks)
+    picks = F.round(F.col("target") * F.col("blocks") / F.greatest("source_size", F.lit(1))).cast("long")
+    targets = staged(targets.withColumn("picks", picks), "mix-targets")
+    uses = schedule(targets).groupBy("source", "block").count()
     keyed = rows.where("size > 0").select("source", "row", "size", "doc_id", F.xxhash64("doc_id").alias("at"))
     laid = prefix_sums(keyed, ["source"], ["at", "doc_id", "row"], F.col("size"))
     low, high = F.col("cum_lo"), F.col("cum_lo") + F.col("size")
-    cut = laid.select("source", "row", "cum_lo", "size", F.explode(F.sequence(F.floor(low / block), F.floor((high - 1) / block))).alias("block"))
-    start = F.col("block") * block
-    inside = F.least(high, start + block) - F.greatest(low, start)
+    # Of n blocks in a source of s words, word w is in block w * n div s, and block b starts at word b * s / n, rounded up.
+    number = targets.select(F.col("source").alias("from"), "blocks", F.col("source_size").alias("words"))
+    laid = laid.join(number, F.col("source").eqNullSafe(F.col("from"))).drop("from")
+
+    def holding(word: Column) -> Column:
+        return F.call_function("div", word * F.col("blocks"), F.col("words"))
+
+    def first_word(block: Column) -> Column:
+        return F.call_function("div", block * F.col("words") + F.col("blocks") - 1, F.col("blocks"))
+
+    cut = laid.withColumn("block", F.explode(F.sequence(holding(low), holding(high - 1))))
+    start = first_word(F.col("block"))
+    inside = F.least(high, first_word(F.col("block") + 1)) - F.greatest(low, start)
     taken = (
         cut.join(uses.withColumnsRenamed({"source": "from", "block": "number"}), F.col("source").eqNullSafe(F.col("from")) & (F.col("block") == F.col("number")))
         .groupBy("row")
@@ -131,7 +151,7 @@ def mix_sources(docs: DataFrame, carry: list[str] | None = None, slots: int = SL
             F.sum(F.when(start <= low, F.col("count")).otherwise(0)).alias("starts"),
         )
     )
-    named = targets.withColumnRenamed("source", "from")
+    named = targets.select(F.col("source").alias("from"), "source_size", "target")
     return (
         rows.join(taken, "row", "left")
         .join(named, F.col("source").eqNullSafe(F.col("from")))
