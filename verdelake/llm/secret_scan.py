@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verdelake.llm.staging import staged
-from verdelake.llm.words import blocks
+from verdelake.llm.words import Block, blocks
 
 KINDS = ("assign", "access", "hex", "random")
 WORDS = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
@@ -35,7 +35,8 @@ VALUE, KEY, HEX, RANDOM = 12, 18, 16, 24
 DIGITS, LOWER, UPPER = b"0123456789", b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ENCODINGS = (DIGITS + LOWER[:6], DIGITS + UPPER[:6], UPPER + b"234567", UPPER + LOWER + DIGITS + b"+/", UPPER + LOWER + DIGITS + b"-_")
 IN_HEX = np.isin(np.arange(256), np.frombuffer(DIGITS + LOWER[:6], np.uint8))
-IN_TOKEN = np.isin(np.arange(256), np.frombuffer(DIGITS + LOWER + UPPER + b"+/-_=", np.uint8))
+IN_TOKEN = np.isin(np.arange(256), np.frombuffer(DIGITS + LOWER + UPPER + b"+/-_", np.uint8))
+PADDING = 6
 GROUPS = 8
 FALSE_RATE = 0.01
 TYPICAL = 40
@@ -95,13 +96,28 @@ def find(text: bytes, hexes: list[tuple[int, int]], tokens: list[tuple[int, int]
     return sorted(out, key=lambda s: (s[0], s[2]))
 
 
+def token_runs(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of runs of token characters, each with the padding behind it.
+
+    Up to `PADDING` equals signs are padding if no token character follows;
+    others divide, as between a name and its value.
+    """
+    inside = IN_TOKEN[block.data]
+    starts, ends, _ = block.runs(~inside)
+    begin, stop, _ = block.runs(block.data != ord("="))
+    text = np.searchsorted(block.bounds, begin, "right")
+    behind = (begin > block.bounds[text - 1]) & inside[begin - 1] & (stop - begin <= PADDING)
+    behind &= (stop == block.bounds[text]) | ~inside[np.minimum(stop, len(inside) - 1)]
+    ends[np.searchsorted(ends, begin[behind])] = stop[behind]
+    return starts, ends
+
+
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.int32()), ("p", pa.float64())])
     for batch in batches:
         for start, stop, block in blocks(batch.column("text")):
             long = []
-            for members, least in ((IN_HEX, HEX), (IN_TOKEN, RANDOM)):
-                a, b, _ = block.runs(~members[block.data])
+            for (a, b), least in ((block.runs(~IN_HEX[block.data])[:2], HEX), (token_runs(block), RANDOM)):
                 wide = b - a >= least
                 owner = np.searchsorted(block.bounds, a[wide], "right") - 1
                 own: dict[int, list[tuple[int, int]]] = {}
