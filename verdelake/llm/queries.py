@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from verdelake.llm.collocations import mine_phrases
 from verdelake.llm.exact_dedup import exact_groups
 from verdelake.llm.language_id import dictionaries, identify
 from verdelake.llm.packing import pack_documents
@@ -17,6 +18,8 @@ from verdelake.llm.sharding import shard_documents
 from verdelake.llm.simhash_dedup import near_duplicates
 from verdelake.llm.source_mixing import mix_sources
 from verdelake.llm.substring_dedup import remove_repeats
+from verdelake.llm.text_scoring import score_texts
+from verdelake.llm.whitening import whiten
 from verdelake.sources.extracts import read_table
 
 
@@ -32,6 +35,11 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "documents")
 
 
+def _fifth(doc_id: str, number: int) -> Column:
+    """Whether a document is in the given fifth of all, dealt out by its id."""
+    return F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(5)) == number
+
+
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """For each document, which one of those with the same text stays."""
     return exact_groups(documents(spark, root)).select(
@@ -111,9 +119,30 @@ def passages_removed(spark: SparkSession, root: str) -> DataFrame:
 def languages(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language of each document; a fifth of the documents, held out, teaches nothing."""
     docs = documents(spark, root)
+    found = identify(docs, dictionaries(docs.where(~_fifth("doc_id", 0))))
+    return found.select("document.doc_id", _fifth("document.doc_id", 0).alias("held_out"), "lang_pred", "score", "certain")
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document's text is for a language model; a fifth of the documents, held out, teaches nothing."""
+    docs = documents(spark, root)
+    found = score_texts(docs, docs.where(~_fifth("doc_id", 1)))
+    return found.select("document.doc_id", _fifth("document.doc_id", 1).alias("held_out"), "*").drop("document")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The leading 32 principal components of all embeddings, scaled to variance 1."""
+    return whiten(read_table(spark, root, "embeddings")).select(
+        "vector.vec_id",
+        "component",
+        F.col("rows").alias("n"),
+        F.col("deviation").cast("long").alias("deviation"),
+        "whitened",
+        "explained",
+        "identity_error",
+    )
 
-    def held_out(doc_id: str) -> Column:
-        return F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(5)) == 0
 
-    found = identify(docs, dictionaries(docs.where(~held_out("doc_id"))))
-    return found.select("document.doc_id", held_out("document.doc_id").alias("held_out"), "lang_pred", "score", "certain")
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language that hold together best."""
+    return mine_phrases(documents(spark, root))
