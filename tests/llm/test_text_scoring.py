@@ -42,13 +42,16 @@ def test_base_score(spark, known, monkeypatch):
 
 
 def test_model_learns_what_follows(spark):
-    """In these made-up texts a word tells which half of the vocabulary the next one is from."""
+    """In these made-up texts a word mostly has a follower from its own half of the vocabulary.
+
+    Knowing the half of the word before is worth 0.1 per token at best.
+    """
     draw = random.Random(2)
     halves = [f"a{i}" for i in range(12)], [f"b{i}" for i in range(12)]
     texts = [" ".join(draw.choice(halves[(i // 6) % 2]) for i in range(60)) for _ in range(6000)]
     table = spark.createDataFrame([row(i, t) for i, t in enumerate(texts)], SCHEMA)
     found = score_texts(table.where("doc_id < 300"), table.where("doc_id >= 300")).groupBy().sum("score", "base_score", "n_tokens").first()
-    assert found[0] > found[1] + 0.15 * found[2]
+    assert found[0] > found[1] + 0.09 * found[2]
 
 
 def test_probabilities_add_up_to_one():
