@@ -32,8 +32,8 @@ APART = BREAK.copy()
 APART[[9, 32]] = True
 UNKNOWN = "und"
 #: Words of a shard, and phrases that a range of prefixes is meant for.
-SHARD = 1 << 21
-RANGE = 4_000_000
+SHARD = 1 << 19
+RANGE = 2_000_000
 #: Bits of the map that tells tasks which words or pairs are frequent. A false hit costs a needless count only.
 MAP_BITS = 27
 
