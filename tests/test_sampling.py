@@ -8,6 +8,8 @@ from collections import Counter
 import pytest
 
 from tests.conftest import data_dir
+from pyspark.sql import functions as F
+
 from verdelake.functions.keyed import keyed_uniform
 from verdelake.operators import sampling
 from verdelake.plans import catalog
@@ -115,14 +117,19 @@ def test_draw_status_thresholds(load):
 def test_inject_dirt_cleans_back(spark, load):
     from verdelake.operators.cleaning import clean_requests
 
-    dirty = sampling.inject_dirt(load.requests, SEED, k_status=12, k_amount=8, k_copy=4)
-    assert dirty.count() == load.requests.count() + 4
+    # Some visits get seconds, made up for the test.
+    seconds = F.when(F.crc32(F.col("request_id").cast("binary")) % 3 == 0, 7).otherwise(0)
+    requests = load.requests.withColumn("requested_at", F.col("requested_at") + F.make_dt_interval(secs=seconds))
+    dirty = sampling.inject_dirt(requests, SEED, k_status=12, k_amount=8, k_copy=4)
+    assert dirty.count() == requests.count() + 4
     assert dirty.where("status <> lower(status)").count() == 12
+    assert dirty.where("length(requested_at) = 19 and requested_at not like '%:00'").count() > 0
+    assert dirty.where("length(requested_at) = 19 and requested_at like '%:00'").count() == 0
     cleaned = clean_requests(dirty).selectExpr(
-        "request_id", "customer_id", "supplier_id", "operator_id", "requested_at", "amount", "duration_min", "status"
+        "request_id", "customer_id", "supplier_id", "operator_id", "cast(requested_at as timestamp_ntz)", "amount", "duration_min", "status"
     )
-    original = load.requests.selectExpr(
-        "request_id", "customer_id", "supplier_id", "operator_id", "substring(cast(requested_at as string), 1, 16)",
+    original = requests.selectExpr(
+        "request_id", "customer_id", "supplier_id", "operator_id", "requested_at",
         "amount", "duration_min", "status",
     )
     assert Counter(map(tuple, cleaned.collect())) == Counter(map(tuple, original.collect()))

@@ -175,8 +175,8 @@ def inject_dirt(
     """A dirty text copy of loaded requests: upper-cased statuses, decimal commas and repeated rows.
 
     Each sample holds the k requests with the smallest u(tag, request_id),
-    ties by request_id. Times are written yyyy-MM-dd HH:mm and amounts with two
-    decimals (0 when zero). Cleaning the result gives back the input.
+    ties by request_id. Times are written yyyy-MM-dd HH:mm, with seconds where
+    there are any, and amounts with two decimals (0 when zero). Cleaning the result gives back the input.
     """
     from verdelake.operators.quality import flag_keys
 
@@ -192,7 +192,7 @@ def inject_dirt(
         F.col("customer_id").cast("string"),
         F.col("supplier_id").cast("string"),
         F.col("operator_id").cast("string"),
-        F.substring(F.col("requested_at").cast("string"), 1, 16).alias("requested_at"),
+        F.regexp_replace(F.col("requested_at").cast("string"), "^(.{16}):00$", "$1").alias("requested_at"),
         F.when(F.col("__comma"), F.translate(amount, ".", ",")).otherwise(amount).alias("amount"),
         F.col("duration_min").cast("string").alias("duration_min"),
         F.when(F.col("__up"), F.upper("status")).otherwise(F.col("status")).alias("status"),

@@ -353,6 +353,20 @@ def customer_retention(spark: SparkSession, root: str) -> DataFrame:
     return reports.customer_retention(loaded(spark, root).requests)
 
 
+def request_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """What later extracts changed in requests already sent, field by field."""
+    from verdelake.operators.revisions import request_revisions as revisions
+
+    return revisions(read_extract(spark, root, "requests", landing=True))
+
+
+def operator_double_bookings(spark: SparkSession, root: str) -> DataFrame:
+    """Visits that start while their operator is still busy with an earlier one."""
+    from verdelake.operators.bookings import double_bookings
+
+    return double_bookings(loaded(spark, root).requests)
+
+
 def describe_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Register the loaded tables for SQL under their names, and profile their columns."""
     tables = loaded(spark, root).tables()
@@ -374,6 +388,21 @@ def build_warehouse(spark: SparkSession, root: str, warehouse: str | None = None
     return report
 
 
+def append_daily_extracts(spark: SparkSession, root: str, target: str | None = None, days_per_batch: int = 92) -> DataFrame:
+    """Append the requests of each landing day to the table in `target` (default: a fresh folder), and report the days.
+
+    A first load catches up on months at a time; the table doesn't depend on it.
+    """
+    from verdelake.config import fresh_folder
+    from verdelake.plans.append import append_days, landing_report
+
+    target = target or fresh_folder(spark, "appended_requests")
+    load = loaded(spark, root)
+    landed = read_extract(spark, root, "requests", landing=True)
+    append_days(spark, landed, load.customers, load.suppliers, load.operators, target, days_per_batch)
+    return landing_report(spark, target)
+
+
 # Sampling over the loaded tables
 
 DEFAULT_SEED = 42
@@ -390,7 +419,7 @@ def sample_requests(
 ) -> DataFrame:
     from verdelake.operators.sampling import sample_rows
 
-    return sample_rows(loaded(spark, root).requests, seed, tag, fraction)
+    return sample_rows(loaded(spark, root).requests.drop("period"), seed, tag, fraction)
 
 
 def draw_status(spark: SparkSession, root: str, seed: int = DEFAULT_SEED, tag: str = "status") -> DataFrame:
@@ -562,3 +591,17 @@ def stream_hourly_requests(
     f = aggregates.folders(folder)
     aggregates.start_hourly_counts(spark, log, f["hourly_counts"], f["hourly_checkpoint"]).awaitTermination()
     return aggregates.hourly_counts(spark, f["hourly_counts"])
+
+
+def stream_quarantine_report(
+    spark: SparkSession, root: str, source: str, folder: str | None = None, max_files_per_trigger: int | None = 1
+) -> DataFrame:
+    """Stream the load of `source`, counting quarantined rows by reason; return them beside the batch load's counts."""
+    from verdelake.config import fresh_folder
+    from verdelake.streaming import aggregates
+
+    folder = folder or fresh_folder(spark, "stream")
+    log = _stream_load(spark, root, source, folder, max_files_per_trigger)
+    f = aggregates.folders(folder)
+    aggregates.start_quarantine_counts(spark, log, f["quarantine_counts"], f["quarantine_checkpoint"]).awaitTermination()
+    return aggregates.quarantine_report(spark, f["quarantine_counts"], loaded(spark, root).quarantine)

@@ -20,17 +20,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from verdelake.config import fresh_folder, remove_folder
+from verdelake.operators.cleaning import excluded
 from verdelake.operators.dates import period
 from verdelake.plans.load import Extracts, Load, clean_extracts, plan_load_from, violation_counts
 from verdelake.schema import STAR_SCHEMA
 from verdelake.sources.extracts import extracts_version
 from verdelake.sources.publishing import newest_run, new_run, publish
 
+#: The requests table as stored: the month of its folder comes last.
+STORED_REQUESTS = StructType([*STAR_SCHEMA["requests"].fields, StructField("period", StringType())])
 TABLES = ["customers", "suppliers", "operators", "dates", "requests", "quarantine"]
 
 
@@ -51,6 +54,14 @@ def _conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _write(df: DataFrame, path: str, by: str | None = None, **figures: Column) -> dict[str, int]:
+    """Write a new table; returns its `rows` and the given figures, counted while it is written."""
+    seen = Observation()
+    writer = df.observe(seen, F.count(F.lit(1)).alias("rows"), *[c.alias(n) for n, c in figures.items()]).write
+    (writer.partitionBy(by) if by else writer).mode("errorifexists").parquet(path)
+    return seen.get
+
+
 def build_warehouse(
     spark: SparkSession, source: str | Extracts, warehouse: str, strict: bool = False
 ) -> tuple[DataFrame, str]:
@@ -68,47 +79,32 @@ def build_warehouse(
             raise LoadRejected(sorted(bad))
 
     run_dir = new_run(warehouse)
-
-    final = set()
+    written: dict[str, int] = {}
 
     def stage(df: DataFrame, name: str) -> DataFrame:
         # Loaded dimensions are final tables; other results go to _stage.
-        if name in TABLES:
-            path = os.path.join(run_dir, name)
-            df = _conform(df, name)
-            final.add(name)
-        else:
-            path = os.path.join(run_dir, "_stage", name)
-        df.write.mode("errorifexists").parquet(path)
+        path = os.path.join(run_dir, *(() if name in TABLES else ("_stage",)), name)
+        figures = {}
+        if name == "request_groups":
+            figures["excluded"] = F.coalesce(F.sum(F.when(excluded(), F.col("copies"))), F.lit(0))
+        found = _write(_conform(df, name), path, **figures)
+        written[name] = found["rows"]
+        written.update((n, found[n]) for n in figures)
         return spark.read.parquet(path)
 
     load = plan_load_from(cleaned, stage)
-    written = {}
-    for table, df in load.tables().items():
-        path = os.path.join(run_dir, table)
-        if table not in final:
-            df = _conform(df, table)
-            if table == "requests":
-                # Contiguous slices of the months: few files each, and many tasks for a large month.
-                df = df.withColumn("period", period("requested_at")).repartitionByRange("period", "request_id")
-            writer = df.write.mode("errorifexists")
-            (writer.partitionBy("period") if table == "requests" else writer).parquet(path)
-        written[table] = spark.read.parquet(path).count()
+    of_requests = F.count_if(F.col("table_name") == "requests")
+    quarantined = _write(load.quarantine, os.path.join(run_dir, "quarantine"), requests=of_requests)
+    written["quarantine"] = quarantined["rows"]
+    stage(load.dates, "dates")
+    # Contiguous slices of the months: few files each, and many tasks for a large month.
+    requests = _conform(load.requests, "requests").withColumn("period", period("requested_at"))
+    requests = requests.repartitionByRange("period", "request_id")
+    written["requests"] = _write(requests, os.path.join(run_dir, "requests"), by="period")["rows"]
 
     # Every cleaned request row (and every row excluded for an unparseable
     # amount or duration) must be either loaded or quarantined.
-    staged = spark.read.parquet(os.path.join(run_dir, "_stage", "classified_requests")).count()
-    excluded = (
-        spark.read.parquet(os.path.join(run_dir, "_stage", "request_groups"))
-        .where(F.col("bad_amount") | F.col("bad_duration"))
-        .agg(F.coalesce(F.sum("copies"), F.lit(0)).alias("n"))
-        .first()
-        .n
-    )
-    quarantined_requests = (
-        spark.read.parquet(os.path.join(run_dir, "quarantine")).where(F.col("table_name") == "requests").count()
-    )
-    if written["requests"] + quarantined_requests != staged + excluded:
+    if written["requests"] + quarantined["requests"] != written["classified_requests"] + written["excluded"]:
         raise RuntimeError("request rows do not reconcile; run not published: " + run_dir)
 
     publish(spark, run_dir)
@@ -127,8 +123,7 @@ def latest_run(spark: SparkSession, warehouse: str) -> str | None:
 def read_run(spark: SparkSession, run_dir: str) -> Load:
     """The tables of one published run as a Load."""
     tables = {t: spark.read.parquet(os.path.join(run_dir, t)) for t in TABLES if t != "requests"}
-    months = StructType([*STAR_SCHEMA["requests"].fields, StructField("period", StringType())])
-    return Load(requests=spark.read.schema(months).parquet(os.path.join(run_dir, "requests")), **tables)
+    return Load(requests=spark.read.schema(STORED_REQUESTS).parquet(os.path.join(run_dir, "requests")), **tables)
 
 
 def read_published(spark: SparkSession, warehouse: str) -> Load:

@@ -12,8 +12,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from verdelake.operators.dates import period
+from verdelake.schema import REQUESTS_SCHEMA
 from verdelake.sources.publishing import new_run, newest_run, publish
 
 
@@ -28,7 +30,8 @@ def write_requests_by_period(spark: SparkSession, requests: DataFrame, target: s
     ranged = with_period.repartitionByRange("period", "request_id")
     ranged.write.partitionBy("period").mode("errorifexists").parquet(data)
     publish(spark, run)
-    report = spark.read.parquet(data).groupBy("period").agg(F.count(F.lit(1)).alias("rows_written"))
+    # The schema is given, as a copy without requests has no file to take it from.
+    report = spark.read.schema(with_period.schema).parquet(data).groupBy("period").agg(F.count(F.lit(1)).alias("rows_written"))
     return report, run
 
 
@@ -37,4 +40,5 @@ def read_requests_by_period(spark: SparkSession, target: str) -> DataFrame:
     run = newest_run(spark, target)
     if run is None:
         raise FileNotFoundError(f"no published copy in {target}")
-    return spark.read.parquet(os.path.join(run, "requests"))
+    fields = StructType([*REQUESTS_SCHEMA.fields, StructField("period", StringType())])
+    return spark.read.schema(fields).parquet(os.path.join(run, "requests"))

@@ -29,17 +29,27 @@ def publish(spark: SparkSession, run: str) -> None:
     marker.write.mode("errorifexists").text(os.path.join(run, MARKER))
 
 
-def newest_run(spark: SparkSession, target: str) -> str | None:
-    """Path of the run of `target` published last, or None if there is none.
+def published_runs(spark: SparkSession, target: str) -> list[str]:
+    """Paths of all published runs of `target`, in no order that means anything."""
+    markers = _markers(spark, target)
+    return sorted(os.path.join(target, "runs", r.value) for r in markers.collect()) if markers else []
+
 
-    Only a missing path means that there is none; any other error is raised.
-    """
+def _markers(spark: SparkSession, target: str) -> DataFrame | None:
+    """The markers of all published runs. Only a missing path means that there are none; any other error is raised."""
     try:
-        markers: DataFrame = spark.read.text(os.path.join(target, "runs", "*", MARKER))
+        return spark.read.text(os.path.join(target, "runs", "*", MARKER))
     except AnalysisException as e:
         if e.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
+
+
+def newest_run(spark: SparkSession, target: str) -> str | None:
+    """Path of the run of `target` published last, or None if there is none."""
+    markers = _markers(spark, target)
+    if markers is None:
+        return None
     order = F.struct("_metadata.file_modification_time", "value")
     last = markers.agg(F.max(order).alias("last")).first()["last"]
     return os.path.join(target, "runs", last["value"]) if last else None
