@@ -12,6 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.conftest import SCHEMA, odd_rows, prose, row
+from verdelake.llm import packing
 from verdelake.llm.packing import pack_documents, plan
 from verdelake.llm.sharding import cuts, shard_documents, smallest_capacity
 from verdelake.llm.source_mixing import mix_sources
@@ -124,3 +125,18 @@ def test_packing_restores_every_document(odd_docs, no_docs, sequence):
         ends = np.cumsum([0, *(length for _, length in sorted(own))])
         assert [offset for offset, _ in sorted(own)] == ends[:-1].tolist() and ends[-1] <= sequence
     assert pack_documents(no_docs, TOKENIZER).count() == 0
+
+
+def test_ids_of_words(monkeypatch):
+    """Ids put together from remembered parts equal those of whole texts, whatever the memory holds."""
+    monkeypatch.setattr(packing, "REMEMBERED", 300)
+    tokenizer, known, draw = Tokenizer.from_file(TOKENIZER), packing.WordIds(TOKENIZER), random.Random(4)
+    signs = "aaabcdeXYZ019.,-'\"'s'll#$éÉßñĀŸſª²½\x1c\x1f\x7f\x85\xa0·İıΣσΩ漢字é 😀<|>"
+    common = ["the", "The", "it's", "x<|endoftext|>y", "<|ENDOFTEXT|>", "<|startoftext|>", "don't", "R2D2", "ﬁn"]
+    for _ in range(60):
+        words = [draw.choice(common) if draw.random() < 0.4 else "".join(draw.choices(signs, k=draw.randint(1, 9))) for _ in range(50)]
+        split = " ".join(words).encode().split()
+        new = known.learn(set(split))
+        assert known.encode(split).tolist() == tokenizer.encode(" ".join(words), add_special_tokens=False).ids
+        known.forget(new)
+        assert len(known.places) <= 300

@@ -8,6 +8,7 @@ take. Pieces then find their place by their rank within their length.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from bisect import bisect_left, insort
@@ -17,6 +18,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -26,37 +28,62 @@ from verdelake.operators.ranking import dense_index
 
 SEQUENCE = 4096
 SEPARATOR = 1
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 
 class WordIds:
     """Token ids by word, each distinct word being encoded once.
 
     White space always ends a token and is itself dropped by the tokenizer, so
-    the ids of a text are those of its words in order. At most `REMEMBERED`
-    words are kept.
+    the ids of a text are those of its words in order. The tokenizer lower-cases
+    a word and cuts it by a pattern into parts with ids of their own. Parts are
+    remembered too, as most new words are known ones with other capitals or
+    signs. Of both, the first `REMEMBERED` are kept; frequent ones are among them.
     """
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.clear()
-
-    def clear(self) -> None:
+        cuts = json.loads(self.tokenizer.to_str())["pre_tokenizer"]["pretokenizers"]
+        self.cut = regex.compile(cuts[0]["pattern"]["Regex"]).findall
+        self.parts: dict[str, bytes] = {}
         self.places: dict[bytes, int] = {}
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
-    def learn(self, words: set[bytes]) -> None:
+    def _cut(self, word: str) -> list[str]:
+        """Parts of a word. Special tokens, and letters whose lower case or accents take more than a look at each, stay whole."""
+        if max(word) >= "\u0250" or "\u0130" in word or "<|" in word:
+            return [word]
+        return self.cut(word.lower())
+
+    def _encode(self, words: list[bytes]) -> list[bytes]:
+        cut = [self._cut(w.decode()) for w in words]
+        new = list({p for parts in cut for p in parts if p not in self.parts})
+        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        ids = dict(zip(new, (np.array(e.ids, np.uint32).tobytes() for e in found), strict=True))
+        if len(self.parts) < REMEMBERED:
+            self.parts.update(ids)
+        return [b"".join([self.parts.get(p) or ids.get(p, b"") for p in parts]) for parts in cut]
+
+    def learn(self, words: set[bytes]) -> list[bytes]:
+        """Make all words known; returns the new ones."""
         new = [w for w in words if w not in self.places]
-        if not new:
-            return
-        found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)]
-        self.places.update(zip(new, range(len(self.places), len(self.places) + len(new)), strict=True))
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + sizes.cumsum()])
+        if new:
+            found = self._encode(new)
+            self.places.update(zip(new, range(len(self.places), len(self.places) + len(new)), strict=True))
+            sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+            self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(found), np.uint32)])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + sizes.cumsum()])
+        return new
+
+    def forget(self, new: list[bytes]) -> None:
+        """Drop the words learned last if there are too many."""
+        if len(self.places) > REMEMBERED:
+            for word in new:
+                del self.places[word]
+            self.ends = self.ends[: len(self.places) + 1]
+            self.ids = self.ids[: self.ends[-1]]
 
     def encode(self, words: list[bytes]) -> np.ndarray:
         at = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
@@ -79,14 +106,13 @@ def _pieces(tokenizer: str, sequence: int):
             out: list[tuple] = []
             for start in range(0, len(batch), 256):
                 split = [(t.as_py() or "").encode().split() for t in batch.column("text")[start : start + 256]]
-                if len(known.places) > REMEMBERED:
-                    known.clear()
-                known.learn(set(chain.from_iterable(split)))
+                new = known.learn(set(chain.from_iterable(split)))
                 for row, words in enumerate(split, start):
                     ids = np.append(known.encode(words), np.uint32(SEPARATOR)).astype("<u4")
                     for piece, at in enumerate(range(0, len(ids), sequence)):
                         part = ids[at : at + sequence]
                         out.append((row, piece, at, len(part), zlib.crc32(part.tobytes())))
+                known.forget(new)
             rows, *columns = zip(*out, strict=True) if out else [()] * 5
             columns = [pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int64(), pa.int64(), pa.int64()), strict=True)]
             documents = batch.column("document").take(pa.array(rows, pa.int64()))
@@ -151,7 +177,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, carry: list[str] | None = No
     """Place every document in sequences of at most `sequence` tokens, using few sequences.
 
     `docs` has `doc_id` and `text`; `tokenizer` is the path of a tokenizer file
-    that drops white space and never joins words, readable on every executor. A
+    that drops white space and never joins words, readable on every executor. The
+    strings of its special tokens get their special ids, wherever they stand. A
     document is the ids of its text and a separator, so null and empty texts
     take one token. Only documents longer than a sequence are cut. Returns a row
     per piece: `document` (a struct of the `carry` columns, by default
