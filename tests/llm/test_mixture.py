@@ -75,6 +75,17 @@ def test_source_mix(spark, odd_docs, no_docs):
     assert mix_sources(no_docs).count() == 0
 
 
+def test_every_part_of_the_mix_is_near_the_targets(spark):
+    docs = spark.createDataFrame([row(i, prose(i, 40), "abcd"[min(3, i % 7)]) for i in range(2000)], SCHEMA)
+    slots = defaultdict(list)
+    for r in mix_sources(docs, carry=["source"]).collect():
+        slots[r.document.source] += r.slots
+    last = max(map(max, slots.values()))
+    for own in slots.values():
+        for i, slot in enumerate(sorted(own)):
+            assert abs(i / len(own) - slot / last) < 0.03
+
+
 def test_small_sources_meet_their_targets_beside_large_ones(spark):
     docs = [row(i, prose(i, 3000), "a") for i in range(40)] + [row(100 + i, prose(i, 500), "small") for i in range(4)]
     docs += [row(200, prose(1, 7), "tiny"), row(201, prose(2, 60), None)]
@@ -83,11 +94,17 @@ def test_small_sources_meet_their_targets_beside_large_ones(spark):
     for r in found:
         taken[r.document.source] += r.taken
         target[r.document.source] = r.target
-        assert r.document.source == "a" or r.taken == r.starts * r["size"] == 3 * r["size"]
+        assert r.document.source == "a" or r.taken == len(r.slots) * r["size"] == 3 * r["size"]
     assert target["small"] == 6000 and target["tiny"] == 21 and target[None] == 180
     assert abs(taken["a"] - target["a"]) <= 120  # a block
 
 
+def test_null_and_empty_texts_share_a_shard(spark):
+    docs = spark.createDataFrame([row(i, [None, "", prose(i, 9)][i % 3]) for i in range(300)], SCHEMA)
+    found = {r.doc_id: r.shard for r in shard_documents(docs, 7).collect()}
+    assert len({found[i] for i in found if i % 3 < 2}) == 1
+
+
 def test_best_fit_over_counts():
     draw = random.Random(6)
     for _ in range(50):

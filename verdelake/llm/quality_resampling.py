@@ -182,8 +182,8 @@ def resample(docs: DataFrame, labels: DataFrame, seed: int = 42, carry: list[str
     kept, even if fewer than k remain. Returns a row per input row: `document` (a struct of
     the `carry` columns, by default `doc_id`), `phrases`, `log_weight`, `score`
     (log weight per phrase) and `kept`. The draws depend on `seed` and `doc_id`
-    alone. Null and blank texts have log weight 0. Rows tied at the k-th place
-    are all kept. Without labels every document is kept; an empty table gives
+    alone. Null and blank texts have nothing to judge and are not kept. Rows tied at the k-th place
+    are all kept. Without labels every document is kept, those too; an empty table gives
     an empty result.
     """
     good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
@@ -202,9 +202,9 @@ def resample(docs: DataFrame, labels: DataFrame, seed: int = 42, carry: list[str
     uniform = keyed_uniform(seed, "resample", F.coalesce(F.col("id").cast("string"), F.lit("")))
     gumbel = -F.log(-F.log(uniform + F.lit(2.0**-33)))
     scored = staged(scored.withColumn("key", F.col("log_weight") + gumbel), "resample")
-    clean = scored.where(~F.col("toxic"))
+    clean = scored.where(~F.col("toxic") & (F.col("phrases") > 0))
     count, left = scored.count(), clean.count()
     least = kth_largest(clean, "key", min(left, max(1, round(count * share)))) if left and share else None
-    kept = ~F.col("toxic") & (F.col("key") >= least) if least is not None else F.lit(share is None)
+    kept = ~F.col("toxic") & (F.col("phrases") > 0) & (F.col("key") >= least) if least is not None else F.lit(share is None)
     score = F.col("log_weight") / F.greatest("phrases", F.lit(1))
     return scored.select("document", "phrases", "log_weight", score.alias("score"), kept.alias("kept"))

@@ -62,7 +62,7 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mix with source weights 1, 2, 3, 1, ... takes from each document."""
-    return mix_sources(documents(spark, root)).select("document.doc_id", "size", "source_size", "target", "taken")
+    return mix_sources(documents(spark, root)).select("document.doc_id", "size", "source_size", "target", "taken", "slots")
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

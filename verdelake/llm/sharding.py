@@ -83,8 +83,8 @@ def shard_documents(docs: DataFrame, shards: int, text: Column | str = "text", c
 
     A document's size is its UTF-8 bytes (a null text has none) plus 16 for its
     record. Returns `doc_id`, `size`, `text_crc32`, `shard` (from 0) and `slot`,
-    the gapless position in the shard. Equal texts share a shard, null texts
-    too. Repeated rows keep a slot each. An empty table gives an empty result.
+    the gapless position in the shard. Equal texts share a shard; a
+    null text equals an empty one. Repeated rows keep a slot each. An empty table gives an empty result.
     Only the ids and sizes are shuffled, never the texts.
     """
     text = F.col(text) if isinstance(text, str) else text
@@ -93,7 +93,7 @@ def shard_documents(docs: DataFrame, shards: int, text: Column | str = "text", c
             "doc_id",
             (F.coalesce(F.octet_length(text), F.lit(0)) + OVERHEAD).cast("long").alias("size"),
             F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"),
-            F.pmod(F.xxhash64(text), F.lit(cells)).alias("cell"),
+            F.pmod(F.xxhash64(F.coalesce(text, F.lit(""))), F.lit(cells)).alias("cell"),
         ),
         "shard-sizes",
     )

@@ -101,8 +101,9 @@ def mix_sources(docs: DataFrame, carry: list[str] | None = None, slots: int = SL
     `docs` has `doc_id`, `source` and `text`. Returns a row per input row:
     `document` (a struct of the `carry` columns, by default `doc_id`), `size`
     (its words), `source_size`, `target` (of its source), `taken` (words the
-    mix takes, repeats counted, at most `epochs` times `size`) and `starts`, how
-    often the mix takes its first word. Null and blank texts have no words and
+    mix takes, repeats counted, at most `epochs` times `size`) and `slots`, the
+    places in the schedule where the mix takes its first word. In their order,
+    the mix is near its targets at every length, not only as a whole. Null and blank texts have no words and
     give none. A null source is a source like others. The order in a source
     depends on `doc_id` alone, so reruns agree. An empty table gives an empty
     result.
@@ -126,7 +127,8 @@ def mix_sources(docs: DataFrame, carry: list[str] | None = None, slots: int = SL
     targets = source_targets(sizes, epochs).withColumn("blocks", blocks)
     picks = F.round(F.col("target") * F.col("blocks") / F.greatest("source_size", F.lit(1))).cast("long")
     targets = staged(targets.withColumn("picks", picks), "mix-targets")
-    uses = schedule(targets).groupBy("source", "block").count()
+    # A block is used `epochs` times at most, give or take one.
+    uses = schedule(targets).groupBy("source", "block").agg(F.array_sort(F.collect_list("slot")).alias("slots"))
     keyed = rows.where("size > 0").select("source", "row", "size", "doc_id", F.xxhash64("doc_id").alias("at"))
     laid = prefix_sums(keyed, ["source"], ["at", "doc_id", "row"], F.col("size"))
     low, high = F.col("cum_lo"), F.col("cum_lo") + F.col("size")
@@ -147,8 +149,8 @@ def mix_sources(docs: DataFrame, carry: list[str] | None = None, slots: int = SL
         cut.join(uses.withColumnsRenamed({"source": "from", "block": "number"}), F.col("source").eqNullSafe(F.col("from")) & (F.col("block") == F.col("number")))
         .groupBy("row")
         .agg(
-            F.sum(inside * F.col("count")).alias("taken"),
-            F.sum(F.when(start <= low, F.col("count")).otherwise(0)).alias("starts"),
+            F.sum(inside * F.size("slots")).alias("taken"),
+            F.max(F.when(start <= low, F.col("slots"))).alias("slots"),
         )
     )
     named = targets.select(F.col("source").alias("from"), "source_size", "target")
@@ -161,6 +163,6 @@ def mix_sources(docs: DataFrame, carry: list[str] | None = None, slots: int = SL
             "source_size",
             "target",
             F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
-            F.coalesce("starts", F.lit(0)).cast("long").alias("starts"),
+            F.coalesce("slots", F.array().cast("array<long>")).alias("slots"),
         )
     )
