@@ -38,8 +38,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
     A document comes once for each time the mix takes its first word.
     """
-    mixed = mix_sources(docs, carry=docs.columns).where("starts > 0")
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), "starts"))).select("document.*")
+    mixed = mix_sources(docs, carry=docs.columns)
+    return mixed.withColumn("slot", F.explode("slots")).select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
