@@ -156,4 +156,4 @@ def test_ids_of_words(monkeypatch):
         new = known.learn(set(split))
         assert known.encode(split).tolist() == tokenizer.encode(" ".join(words), add_special_tokens=False).ids
         known.forget(new)
-        assert len(known.places) <= 300
+        assert max(len(known.words.places), len(known.parts.places)) <= 300

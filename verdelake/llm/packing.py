@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -31,13 +32,47 @@ SEPARATOR = 1
 REMEMBERED = 500_000
 
 
+#: Special tokens, and letters whose lower case or accents take more than a look at each.
+ODD = re.compile(rb"<\||\xc4\xb0|[\xc9-\xff]").search
+
+
+class Ids:
+    """Token ids by string, all in one array."""
+
+    def __init__(self) -> None:
+        self.places: dict = {}
+        self.ids = np.zeros(0, np.uint32)
+        self.ends = np.zeros(1, np.int64)
+
+    def add(self, keys: list, ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.places.update(zip(keys, range(len(self.places), len(self.places) + len(keys)), strict=True))
+        self.ids = np.concatenate([self.ids, ids])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + sizes.cumsum()])
+
+    def trim(self, last: list) -> None:
+        """Drop the strings added last if there are too many."""
+        if len(self.places) > REMEMBERED:
+            for key in last:
+                del self.places[key]
+            self.ends = self.ends[: len(self.places) + 1]
+            self.ids = self.ids[: self.ends[-1]]
+
+    def find(self, keys: list) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all strings one after the other, and how many each has."""
+        at = np.fromiter(map(self.places.__getitem__, keys), np.int64, len(keys))
+        starts = self.ends[at]
+        sizes = self.ends[at + 1] - starts
+        before = sizes.cumsum() - sizes
+        return self.ids[np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))], sizes
+
+
 class WordIds:
-    """Token ids by word, each distinct word being encoded once.
+    """Token ids by word, each distinct word being looked at once.
 
     White space always ends a token and is itself dropped by the tokenizer, so
     the ids of a text are those of its words in order. The tokenizer lower-cases
     a word and cuts it by a pattern into parts with ids of their own. Parts are
-    remembered too, as most new words are known ones with other capitals or
+    remembered too, as many new words are known ones with other capitals or
     signs. Of both, the first `REMEMBERED` are kept; frequent ones are among them.
     """
 
@@ -45,52 +80,35 @@ class WordIds:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         cuts = json.loads(self.tokenizer.to_str())["pre_tokenizer"]["pretokenizers"]
-        self.cut = regex.compile(cuts[0]["pattern"]["Regex"]).findall
-        self.parts: dict[str, bytes] = {}
-        self.places: dict[bytes, int] = {}
-        self.ids = np.zeros(0, np.uint32)
-        self.ends = np.zeros(1, np.int64)
-
-    def _cut(self, word: str) -> list[str]:
-        """Parts of a word. Special tokens, and letters whose lower case or accents take more than a look at each, stay whole."""
-        if max(word) >= "\u0250" or "\u0130" in word or "<|" in word:
-            return [word]
-        return self.cut(word.lower())
-
-    def _encode(self, words: list[bytes]) -> list[bytes]:
-        cut = [self._cut(w.decode()) for w in words]
-        new = list({p for parts in cut for p in parts if p not in self.parts})
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        ids = dict(zip(new, (np.array(e.ids, np.uint32).tobytes() for e in found), strict=True))
-        if len(self.parts) < REMEMBERED:
-            self.parts.update(ids)
-        return [b"".join([self.parts.get(p) or ids.get(p, b"") for p in parts]) for parts in cut]
+        self.cut = regex.compile(cuts[0]["pattern"]["Regex"] + "|\n").findall
+        self.words, self.parts = Ids(), Ids()
 
     def learn(self, words: set[bytes]) -> list[bytes]:
         """Make all words known; returns the new ones."""
-        new = [w for w in words if w not in self.places]
-        if new:
-            found = self._encode(new)
-            self.places.update(zip(new, range(len(self.places), len(self.places) + len(new)), strict=True))
-            sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-            self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(found), np.uint32)])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + sizes.cumsum()])
+        new = [w for w in words if w not in self.words.places]
+        if not new:
+            return new
+        whole = [w for w in new if ODD(w)]
+        cut = [w for w in new if not ODD(w)]
+        # The parts of all words, with a line feed after each word.
+        flat = self.cut(b"\n".join([*cut, b""]).decode().lower())
+        flat += chain.from_iterable((w.decode(), "\n") for w in whole)
+        fresh = list(set(flat) - self.parts.places.keys())
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        self.parts.add(fresh, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes)
+        ids, sizes = self.parts.find(flat)
+        ends = sizes.cumsum()[np.fromiter(map("\n".__eq__, flat), bool, len(flat))]
+        new = cut + whole
+        self.words.add(new, ids, np.diff(ends, prepend=0))
+        self.parts.trim(fresh)
         return new
 
-    def forget(self, new: list[bytes]) -> None:
-        """Drop the words learned last if there are too many."""
-        if len(self.places) > REMEMBERED:
-            for word in new:
-                del self.places[word]
-            self.ends = self.ends[: len(self.places) + 1]
-            self.ids = self.ids[: self.ends[-1]]
-
     def encode(self, words: list[bytes]) -> np.ndarray:
-        at = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
-        starts = self.ends[at]
-        sizes = self.ends[at + 1] - starts
-        before = sizes.cumsum() - sizes
-        return self.ids[np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))]
+        return self.words.find(words)[0]
+
+    def forget(self, new: list[bytes]) -> None:
+        self.words.trim(new)
 
 
 @cache
