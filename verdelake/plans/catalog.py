@@ -262,6 +262,16 @@ def kpi_grid(spark: SparkSession, root: str) -> DataFrame:
     return kpis.grouped_kpis(_slice(spark, root), ["zone", "period", "activity"])
 
 
+def kpi_cube(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Store the KPIs of every choice of the dashboard's filters in `target` (default: a fresh folder), and read them."""
+    from verdelake.config import fresh_folder
+    from verdelake.plans.cube import read_cube, store_cube
+
+    target = target or fresh_folder(spark, "kpi_cube")
+    store_cube(_slice(spark, root), target)
+    return read_cube(spark, target)
+
+
 def reconcile_kpis(spark: SparkSession, root: str) -> DataFrame:
     load = loaded(spark, root)
     return kpis.reconcile_kpis(load.requests, views.enrich_requests(load.requests, load.suppliers, load.operators))
@@ -367,6 +377,15 @@ def operator_double_bookings(spark: SparkSession, root: str) -> DataFrame:
     return double_bookings(loaded(spark, root).requests)
 
 
+def incoherent_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded requests whose zones, duration or amount contradict the business's rules."""
+    from verdelake.operators.coherence import incoherent_requests as incoherent
+    from verdelake.sources.extracts import read_activity_settings
+
+    load = loaded(spark, root)
+    return incoherent(load.requests, load.customers, load.suppliers, load.operators, read_activity_settings(spark, root))
+
+
 def describe_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Register the loaded tables for SQL under their names, and profile their columns."""
     tables = loaded(spark, root).tables()
