@@ -136,7 +136,7 @@ def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
         "vector.vec_id",
         "component",
         F.col("rows").alias("n"),
-        F.col("deviation").cast("long").alias("deviation"),
+        F.col("deviation").try_cast("long").alias("deviation"),  # null where it passes 64 bits
         "whitened",
         "explained",
         "identity_error",
