@@ -9,6 +9,8 @@ or set the parameters of the sampling jobs.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -272,6 +274,21 @@ def kpi_cube(spark: SparkSession, root: str, target: str | None = None) -> DataF
     return read_cube(spark, target)
 
 
+def kpis_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """The KPIs of each month as they were known at the end of every month in which requests landed."""
+    from verdelake.operators.hindsight import kpis_as_of as known_kpis
+
+    load = loaded(spark, root)
+    return known_kpis(read_extract(spark, root, "requests", landing=True), load.customers, load.suppliers, load.operators)
+
+
+def forecast_zone_demand(spark: SparkSession, root: str, cutoff: date | None = None) -> DataFrame:
+    """Expected requests of each zone on each of the 28 days after `cutoff`, beside those that came."""
+    from verdelake.operators.forecast import forecast_zone_demand as forecast
+
+    return forecast(_slice(spark, root), cutoff)
+
+
 def reconcile_kpis(spark: SparkSession, root: str) -> DataFrame:
     load = loaded(spark, root)
     return kpis.reconcile_kpis(load.requests, views.enrich_requests(load.requests, load.suppliers, load.operators))
@@ -422,6 +439,22 @@ def append_daily_extracts(spark: SparkSession, root: str, target: str | None = N
     return landing_report(spark, target)
 
 
+def merge_corrections(spark: SparkSession, root: str, target: str | None = None, days_per_batch: int = 92) -> DataFrame:
+    """Merge the requests of each landing day into the table in `target` (default: a fresh folder), and read it.
+
+    Each request stands in its newest valid version. A first load catches up on
+    months at a time; the table doesn't depend on it.
+    """
+    from verdelake.config import fresh_folder
+    from verdelake.plans.merge import merge_days, merged_requests
+
+    target = target or fresh_folder(spark, "merged_requests")
+    load = loaded(spark, root)
+    landed = read_extract(spark, root, "requests", landing=True)
+    merge_days(spark, landed, load.customers, load.suppliers, load.operators, target, days_per_batch)
+    return merged_requests(spark, target)
+
+
 # Sampling over the loaded tables
 
 DEFAULT_SEED = 42
