@@ -17,6 +17,8 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from verdelake.llm.staging import staged
+
 DICTIONARY = 1 << 17
 TEXTS = 400
 CHUNK = 2048
@@ -36,16 +38,19 @@ def dictionaries(training: DataFrame, texts: int = TEXTS, size: int = DICTIONARY
     """Raw-content dictionary of each language in `training` (`text`, `lang`, `doc_id`), the commonest language first.
 
     At most `texts` documents of a language, drawn by a hash of their id, give
-    the `size` bytes. Rows without text or language teach nothing.
+    the `size` bytes. They are drawn before any text is moved. Rows without text,
+    language or id teach nothing; of rows with the same id and language one does.
     """
-    rows = training.where("lang is not null and length(text) > 0").select("lang", "text", "doc_id")
+    rows = training.where("lang is not null and doc_id is not null and length(text) > 0").select("lang", "doc_id", "text")
+    ids = staged(rows.select("lang", "doc_id"), "languages")
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    drawn = rows.withColumn("place", place).where(F.col("place") <= texts)
-    drawn = drawn.select("lang", "place", F.substring("text", 1, size).alias("text"))
+    drawn = ids.withColumn("place", place).where(F.col("place") <= texts).groupBy("lang", "doc_id").agg(F.min("place").alias("place"))
+    # At most `texts` ids of each language: small enough to send to every task.
+    drawn = rows.join(F.broadcast(drawn), ["lang", "doc_id"]).groupBy("lang", "place").agg(F.min(F.substring("text", 1, size)).alias("text"))
     found: dict[str, list[bytes]] = {}
     for r in sorted(drawn.collect(), key=lambda r: (r["lang"], r["place"])):
         found.setdefault(r["lang"], []).append(letters(r["text"]))
-    often = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    often = {r["lang"]: r["count"] for r in ids.groupBy("lang").count().collect()}
     out = {}
     for lang in sorted(found, key=lambda n: (-often[n], n)):
         own, left = sorted(found[lang], key=len), size
