@@ -394,6 +394,14 @@ def operator_double_bookings(spark: SparkSession, root: str) -> DataFrame:
     return double_bookings(loaded(spark, root).requests)
 
 
+def reassign_double_bookings(spark: SparkSession, root: str) -> DataFrame:
+    """Double-booked visits, each with a free colleague of the same zone and activity who takes it, or null."""
+    from verdelake.operators.reassign import reassign_double_bookings as reassign
+
+    load = loaded(spark, root)
+    return reassign(load.requests, load.operators)
+
+
 def incoherent_requests(spark: SparkSession, root: str) -> DataFrame:
     """Loaded requests whose zones, duration or amount contradict the business's rules."""
     from verdelake.operators.coherence import incoherent_requests as incoherent
