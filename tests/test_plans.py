@@ -40,3 +40,11 @@ def test_month_folders_are_pruned(spark, scratch_dir):
     month = table.where("period = '2026-03'")
     assert "PartitionFilters: [isnotnull(period" in _plan(month)
     assert month.count() == written["2026-03"]
+
+
+def test_checks_read_the_requests_once(spark):
+    """The gate of a load also counts the statuses of the raw rows, before anything is dropped."""
+    root = data_dir("sf0.001")
+    for check, scans in ((catalog.check_foreign_keys, 1), (catalog.validate_load, 2)):
+        plan = check(spark, root)._jdf.queryExecution().optimizedPlan().collectLeaves().mkString("\n")
+        assert sum("operator_id" in leaf and "amount" in leaf and "requested_at" in leaf for leaf in plan.splitlines()) == scans

@@ -1,11 +1,11 @@
 """Data-quality checks of the cleaned extracts: nulls, keys and references.
 
 Parquet tables carry no constraints, so the constraints of the star schema are
-checked by jobs that return the offending rows or their counts. Key and
-reference checks first reduce the big side to its distinct keys (a map-side
-partial aggregation collapses hot keys before any shuffle), compare those with
-the dimension keys, and only then bring the usually small set of offending keys
-back to the rows, where Spark broadcasts it when its measured size allows.
+checked by jobs that return the offending rows or their counts. Key checks first
+reduce the big side to its distinct keys (a map-side partial aggregation
+collapses hot keys before any shuffle), and only then bring the usually small set
+of offending keys back to the rows, where Spark broadcasts it when its measured
+size allows.
 """
 
 from __future__ import annotations
@@ -72,13 +72,6 @@ def missing_references(df: DataFrame, column: str, dim: DataFrame, dim_key: str)
     return used.join(keys, used["__ref"] == keys["__dim"], "left_anti").select(F.col("__ref").alias(column))
 
 
-def flag_orphans(df: DataFrame, column: str, dim: DataFrame, dim_key: str, flag: str) -> DataFrame:
-    """Add boolean `flag`: df[column] is null or matches no key of `dim`."""
-    missing = missing_references(df, column, dim, dim_key)
-    flagged = flag_keys(df, missing, column, flag)
-    return flagged.withColumn(flag, F.col(flag) | F.col(column).isNull())
-
-
 REFERENCES = [
     ("customer", "customer_id", "customers"),
     ("supplier", "supplier_id", "suppliers"),
@@ -90,17 +83,14 @@ def check_foreign_keys(requests: DataFrame, dims: dict[str, DataFrame]) -> DataF
     """One row per (request row, missing reference): request_id, ref and ref_value.
 
     A null reference counts as missing; repeated request rows each give a row.
+    The three references of a row are checked by one join, so the requests are
+    read once.
     """
-    parts = []
-    for ref, column, table in REFERENCES:
-        narrow = requests.select("request_id", column)
-        flagged = flag_orphans(narrow, column, dims[table], KEYS[table], "__orphan")
-        parts.append(
-            flagged.where("__orphan").select(
-                "request_id", F.lit(ref).alias("ref"), F.col(column).alias("ref_value")
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
+    used = F.array(*[F.struct(F.lit(ref).alias("ref"), F.col(column).alias("ref_value")) for ref, column, _ in REFERENCES])
+    known = [dims[t].select(F.lit(ref).alias("ref"), F.col(KEYS[t]).alias("ref_value")) for ref, _, t in REFERENCES]
+    rows = requests.select("request_id", F.explode(used).alias("used")).select("request_id", "used.*")
+    missing = rows.join(reduce(DataFrame.unionByName, known), ["ref", "ref_value"], "left_anti")
+    return missing.select("request_id", "ref", "ref_value")
 
 
 def apply_defaults(df: DataFrame, defaults: dict[str, object] | None = None) -> DataFrame:

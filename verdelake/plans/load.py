@@ -26,6 +26,7 @@ from verdelake.operators.cleaning import (
     clean_dimension,
     cleaned_from_groups,
     count_invalid_status,
+    excluded,
     excluded_from_groups,
     group_copies,
     prepare_requests,
@@ -281,6 +282,37 @@ def plan_load(spark: SparkSession, root: str) -> Load:
     return plan_load_from(clean_extracts(Extracts.read(spark, root)))
 
 
+ORPHANS = {"customers": ORPHAN_CUSTOMER, "suppliers": ORPHAN_SUPPLIER, "operators": ORPHAN_OPERATOR}
+
+
+def _request_violations(groups: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Violations of each rule by the requests, from one pass over their `groups` of copies.
+
+    Every row lists the rules that it breaks by itself, and the ids to be checked.
+    Counted by rule and id, a busy customer is one row per task; only then are ids
+    compared with those of the dimensions.
+    """
+
+    def fact(rule: str, value: Column) -> Column:
+        return F.struct(F.lit(rule).alias("rule"), value.alias("value"))
+
+    nothing = F.lit(None).cast("string")
+    bad_time = F.col("requested_at").isNotNull() & parse_visit_time("requested_at").isNull()
+    facts = [
+        F.when(any_null(REQUIRED["requests"]), fact(NULL_REQUIRED, nothing)),
+        F.when(excluded() | bad_time, fact(UNPARSEABLE, nothing)),
+        F.when(~excluded(), fact(DUPLICATE_KEY, F.col("request_id"))),
+        *[F.when(~excluded(), fact(rule, F.col(KEYS[t]))) for t, rule in ORPHANS.items()],
+    ]
+    rows = F.when(excluded(), F.col("copies")).otherwise(1).alias("rows")
+    seen = groups.select(rows, F.explode(F.array_compact(F.array(*facts))).alias("fact")).groupBy("fact.rule", "fact.value").agg(F.sum("rows").alias("rows"))
+
+    keys = [dims[t].select(F.lit(rule).alias("rule"), F.col(KEYS[t]).alias("value")) for t, rule in ORPHANS.items()]
+    broken = seen.join(reduce(DataFrame.unionByName, keys), ["rule", "value"], "left_anti")
+    broken = broken.where((F.col("rule") != DUPLICATE_KEY) | (F.col("rows") > 1))
+    return broken.groupBy("rule").agg(F.sum("rows").alias("violations")).select(F.lit("requests").alias("table_name"), "rule", "violations")
+
+
 def violation_counts(cleaned: Cleaned) -> DataFrame:
     """Rule violations of a load, counted on the cleaned extracts before any quarantine.
 
@@ -306,38 +338,7 @@ def violation_counts(cleaned: Cleaned) -> DataFrame:
         rules.append((DUPLICATE_KEY, F.col("__dup")))
         parts.append(counted(flagged, t, rules))
 
-    req = cleaned.requests
-    flagged = flag_keys(req, keys_in_many_rows(req, "request_id").select("request_id"), "request_id", "__dup")
-    for column, table, flag in [
-        ("customer_id", "customers", "__oc"),
-        ("supplier_id", "suppliers", "__os"),
-        ("operator_id", "operators", "__oo"),
-    ]:
-        missing = missing_references(req, column, getattr(cleaned, table), KEYS[table])
-        flagged = flag_keys(flagged, missing, column, flag)
-        flagged = flagged.withColumn(flag, F.col(flag) | F.col(column).isNull())
-    parts.append(
-        counted(
-            flagged,
-            "requests",
-            [
-                (NULL_REQUIRED, any_null(REQUIRED["requests"])),
-                (UNPARSEABLE, F.col("requested_at").isNotNull() & parse_visit_time("requested_at").isNull()),
-                (DUPLICATE_KEY, F.col("__dup")),
-                (ORPHAN_CUSTOMER, F.col("__oc")),
-                (ORPHAN_SUPPLIER, F.col("__os")),
-                (ORPHAN_OPERATOR, F.col("__oo")),
-            ],
-        )
-    )
-    excluded = cleaned.excluded_requests
-    parts.append(
-        counted(
-            excluded,
-            "requests",
-            [(NULL_REQUIRED, any_null(REQUIRED["requests"])), (UNPARSEABLE, F.lit(True))],
-        )
-    )
+    parts.append(_request_violations(cleaned.request_groups, {t: getattr(cleaned, t) for t in DIMENSIONS}))
     parts.append(
         count_invalid_status(cleaned.raw_requests).select(
             F.lit("requests").alias("table_name"), F.lit("invalid_status").alias("rule"), F.col("invalid_rows").alias("violations")
