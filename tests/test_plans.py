@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from tests.conftest import data_dir
+from tests.fixtures import write_extracts
 from verdelake.operators import kpis, reports, views
 from verdelake.plans import catalog
+from verdelake.plans.load import Extracts, clean_extracts, plan_load_from
 from verdelake.plans.warehouse import loaded
 from verdelake.sources.partitioned import read_requests_by_period
 
@@ -48,3 +50,29 @@ def test_checks_read_the_requests_once(spark):
     for check, scans in ((catalog.check_foreign_keys, 1), (catalog.validate_load, 2)):
         plan = check(spark, root)._jdf.queryExecution().optimizedPlan().collectLeaves().mkString("\n")
         assert sum("operator_id" in leaf and "amount" in leaf and "requested_at" in leaf for leaf in plan.splitlines()) == scans
+
+
+def test_few_bad_ids_do_not_shuffle_the_requests(spark, tmp_path):
+    """Rows are marked against stored sets of ids, whose small size is known before any row moves."""
+    made_up = [
+        (f"RQ{i % 5990:05d}", f"CL{i % 5 + 1:04d}", "FR0001", "OP0001", f"2026-01-{i % 28 + 1:02d} 08:15", f"{i}.50", "60", "completata")
+        for i in range(6000)
+    ]
+    root = write_extracts(spark, str(tmp_path / "extracts"), requests=made_up)
+    plans = {}
+
+    def stage(df, name):
+        plans[name] = _plan(df)
+        df.coalesce(1).write.parquet(str(tmp_path / name))
+        return spark.read.parquet(str(tmp_path / name))
+
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "3k")
+    try:
+        load = plan_load_from(clean_extracts(Extracts.read(spark, root)), stage)
+        assert "SortMergeJoin" not in plans["classified_requests"]
+        reasons = {r.reason: r["count"] for r in load.quarantine.groupBy("reason").count().collect()}
+        assert reasons == {"duplicate_key": 20, "orphan_customer": 1196}
+        assert load.requests.count() == 4784
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
