@@ -52,6 +52,14 @@ def test_checks_read_the_requests_once(spark):
         assert sum("operator_id" in leaf and "amount" in leaf and "requested_at" in leaf for leaf in plan.splitlines()) == scans
 
 
+def test_requests_are_dealt_out_before_copies_are_grouped(spark):
+    """Almost all rows differ, so no task keeps a hash table of all rows that it reads."""
+    root = data_dir("sf0.001")
+    for query in (catalog.clean_requests, catalog.drop_duplicate_rows):
+        plan = _plan(query(spark, root))
+        assert "HashAggregate" in plan[: plan.index("Exchange")] and "HashAggregate" not in plan[plan.index("Exchange") :]
+
+
 def test_few_bad_ids_do_not_shuffle_the_requests(spark, tmp_path):
     """Rows are marked against stored sets of ids, whose small size is known before any row moves."""
     made_up = [
