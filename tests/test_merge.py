@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tests.fixtures import REQUEST_SCHEMA, write_extracts
@@ -12,6 +13,7 @@ from tests.test_append import ROWS, table
 from verdelake.operators.dates import period
 from verdelake.operators.hindsight import kpis_as_of
 from verdelake.operators.kpis import grouped_kpis
+from verdelake.operators.landing import classify_rows, collapse_copies
 from verdelake.plans import catalog
 from verdelake.plans.merge import merge_days, merged_requests, quarantined_rows
 from verdelake.plans.warehouse import loaded
@@ -99,3 +101,18 @@ def test_loaded_requests_stay_as_they_are(spark):
     known = catalog.kpis_as_of(spark, root).where(f"as_of = '{last}'").drop("as_of")
     now = grouped_kpis(found.withColumn("period", period("requested_at")), ["period"])
     assert sorted(map(tuple, known.collect())) == sorted(map(tuple, now.collect()))
+
+
+def test_landed_rows_are_compared_by_mark_without_moving_again(spark, dims):
+    rows = collapse_copies(classify_rows(table(spark, CORRECTIONS), *dims))
+    known = spark.range(3).select(F.col("id").cast("string").alias("mark"))
+
+    def shuffles(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert shuffles(rows.join(known, "mark", "left")) == shuffles(rows) + 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
