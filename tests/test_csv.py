@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import os
 
+from verdelake.sources import csv_files
 from verdelake.sources.csv_files import NULL_TOKENS, read_csv, write_csv
 from verdelake.schema import REQUEST_FIELDS
 
@@ -54,3 +55,14 @@ def test_null_tokens_and_reordered_header(spark, scratch_dir):
         ],
         key=repr,
     )
+
+
+def test_many_rows_go_into_several_files(spark, scratch_dir, monkeypatch):
+    """A task reads a file with line breaks as a whole, so files stay small however large a partition is."""
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 2)
+    df = spark.createDataFrame(ODD, ", ".join(f"{c} string" for c in REQUEST_FIELDS)).coalesce(1)
+    run = write_csv(df, scratch_dir, REQUEST_FIELDS)
+    texts = [open(f, "rb").read() for f in glob.glob(os.path.join(run, "files", "*.txt"))]
+    header = ",".join(REQUEST_FIELDS).encode() + b"\r\n"
+    assert sorted(t.count(b"\r\n") for t in texts) == [2, 3, 3] and all(t.startswith(header) and t.count(header) == 1 for t in texts)
+    assert read_csv(spark, scratch_dir, REQUEST_FIELDS, []).count() == len(ODD)
