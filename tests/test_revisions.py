@@ -93,3 +93,10 @@ def test_double_bookings_of_loaded_requests(spark):
     root = data_dir("sf0.001")
     rows = [tuple(r)[:9] for r in catalog.loaded(spark, root).requests.select(*REQUESTS_SCHEMA.names).collect()]
     assert sorted(map(tuple, catalog.operator_double_bookings(spark, root).collect())) == busy(rows)
+
+
+def test_requests_that_land_once_leave_first(spark):
+    """Almost all do; only the others are grouped into versions and compared."""
+    plan = request_revisions(spark.createDataFrame(landed(({}, 1)), REQUEST_SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
+    versions = [part for part in plan.split("Aggregate [")[1:] if "min(received_at" in part.splitlines()[0]]
+    assert versions and all("LeftSemi" in part for part in versions)

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from verdelake.functions.text import trim_ws
 from verdelake.operators.cleaning import bad_amount, bad_duration, prepare_requests
 from verdelake.operators.landing import order_text
+from verdelake.operators.quality import keys_in_many_rows
 from verdelake.schema import REQUEST_FIELDS
 
 
@@ -22,10 +24,12 @@ def request_revisions(landed: DataFrame) -> DataFrame:
 
     Versions are compared within a day of arrival, and each day's first with the
     last of the day before, so an id with very many versions is spread over its
-    days. Ids with a single version leave before any rows are compared.
+    days. Most ids land once; their rows leave first, before versions are told apart.
     """
+    again = keys_in_many_rows(landed.select(trim_ws("request_id").alias("request_id")), "request_id").select("request_id")
     rows = prepare_requests(landed.select(*REQUEST_FIELDS, "received_at"))
-    rows = rows.where(F.col("request_id").isNotNull() & ~bad_amount() & ~bad_duration())
+    rows = rows.where(F.col("request_id").isNotNull() & ~bad_amount() & ~bad_duration()).select(*REQUEST_FIELDS, "received_at")
+    rows = rows.join(again, "request_id", "left_semi")
     versions = rows.groupBy(*REQUEST_FIELDS).agg(F.min("received_at").alias("received_at"))
     text = [F.col(c).cast("string") for c in REQUEST_FIELDS]
     versions = versions.select(
