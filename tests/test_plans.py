@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from tests.conftest import data_dir
 from tests.fixtures import write_extracts
 from verdelake.operators import kpis, reports, views
@@ -60,6 +62,13 @@ def test_requests_are_dealt_out_before_copies_are_grouped(spark):
         assert "HashAggregate" in plan[: plan.index("Exchange")] and "HashAggregate" not in plan[plan.index("Exchange") :]
 
 
+def test_checks_and_parsers_deal_rows_out_first(spark):
+    """They begin with the cleaned requests, and so need no hash table of all rows that a task reads either."""
+    for query in (catalog.check_not_null,):
+        below = re.findall(r"Exchange hashpartitioning\(request_id.*\n(.*)", _plan(query(spark, data_dir("sf0.001"))))
+        assert below and not any("HashAggregate" in line for line in below)
+
+
 def test_few_bad_ids_do_not_shuffle_the_requests(spark, tmp_path):
     """Rows are marked against stored sets of ids, whose small size is known before any row moves."""
     made_up = [
