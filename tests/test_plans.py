@@ -64,7 +64,7 @@ def test_requests_are_dealt_out_before_copies_are_grouped(spark):
 
 def test_checks_and_parsers_deal_rows_out_first(spark):
     """They begin with the cleaned requests, and so need no hash table of all rows that a task reads either."""
-    for query in (catalog.check_not_null, catalog.apply_defaults):
+    for query in (catalog.check_not_null, catalog.apply_defaults, catalog.parse_timestamp):
         below = re.findall(r"Exchange hashpartitioning\(request_id.*\n(.*)", _plan(query(spark, data_dir("sf0.001"))))
         assert below and not any("HashAggregate" in line for line in below)
 
