@@ -10,7 +10,7 @@ import pytest
 from tests.conftest import data_dir
 from tests.fixtures import CUSTOMERS, REQUESTS, SUPPLIERS, write_extracts
 from verdelake.plans import catalog
-from verdelake.plans.cube import stored_kpis
+from verdelake.plans.cube import kpi_cube, stored_kpis
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +34,13 @@ def test_cube_equals_slices(spark, stored):
     assert counts == {(z, a): figures[0] for (z, p, a), figures in cube.items() if p == "Tutti"}
 
 
+def test_sums_are_not_moved_once_repeated(spark):
+    """Each customer's sums count for eight choices; what is shuffled after that are the totals of each choice."""
+    view = spark.createDataFrame([("Lazio", "2026-01", "potatura", "CL0001", "completata", Decimal("1.00"), 5)], "zone string, period string, activity string, customer_id string, status string, amount decimal(18,2), duration_min int")
+    plan = kpi_cube(view)._jdf.queryExecution().executedPlan().toString()
+    assert plan[: plan.index("Generate")].count("Exchange") == 1
+
+
 def test_incoherent_requests(spark, tmp_path):
     """Made-up visits: each changes one thing of a completed visit of 30 to 75 minutes in Lazio."""
     good = ("CL0001", "FR0001", "OP0001", "2026-01-10 08:15", "100.50", "60", "completata")

@@ -24,10 +24,11 @@ def kpi_cube(view: DataFrame) -> DataFrame:
 
     The requests are first summed by customer within each zone, period and
     activity, and only these sums are repeated for the eight choices that they
-    belong to. A zone or activity called like its `ALL` has no rows of its own.
+    belong to. They are dealt out by customer before that, so the repeated sums are
+    never moved. A zone or activity called like its `ALL` has no rows of its own.
     """
     keys = list(ALL)
-    partials = kpi_partials(view, keys)
+    partials = kpi_partials(view, keys).repartition("customer_id")
     for key, every in ALL.items():
         partials = partials.withColumn(key, F.explode(F.array_distinct(F.array(F.col(key), F.lit(every)))))
     sums = ["n", "live_n", "revenue", "dur_sum", "dur_n"]
