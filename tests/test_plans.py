@@ -54,6 +54,12 @@ def test_checks_read_the_requests_once(spark):
         assert sum("operator_id" in leaf and "amount" in leaf and "requested_at" in leaf for leaf in plan.splitlines()) == scans
 
 
+def test_only_the_supplier_ranking_joins_suppliers(spark):
+    """Suppliers may be too many to broadcast; each join with them then moves all requests."""
+    plan = catalog.dashboard_report(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan()
+    assert sum("supplier_name" in leaf for leaf in plan.collectLeaves().mkString("\n").splitlines()) == 1
+
+
 def test_requests_are_dealt_out_before_copies_are_grouped(spark):
     """Almost all rows differ, so no task keeps a hash table of all rows that it reads."""
     root = data_dir("sf0.001")

@@ -148,6 +148,7 @@ def _kpi_panel(kpis: DataFrame, panel: str) -> DataFrame:
 
 def dashboard(
     requests: DataFrame,
+    located: DataFrame,
     view: DataFrame,
     zone: str | None = None,
     period: str | None = None,
@@ -159,11 +160,12 @@ def dashboard(
     """
     from verdelake.operators.views import filter_options
 
-    return filter_options(view), dashboard_report(requests, view, zone, period, activity)
+    return filter_options(view), dashboard_report(requests, located, view, zone, period, activity)
 
 
 def dashboard_report(
     requests: DataFrame,
+    located: DataFrame,
     view: DataFrame,
     zone: str | None = None,
     period: str | None = None,
@@ -175,9 +177,11 @@ def dashboard_report(
     top_suppliers, zone, activity, hour and status. The five count panels come
     from one aggregation over grouping sets (one scan of the slice, partial
     aggregation before the shuffle); the KPIs and the supplier ranking each
-    need their own grouping (per customer, per supplier name).
+    need their own grouping (per customer, per supplier name). Only the ranking
+    reads the wide `view`; the others need no supplier and take the requests with
+    their operators (`located`).
     """
-    s = slice_requests(view, zone, period, activity)
+    s = slice_requests(located, zone, period, activity)
     bucket = F.col("period") if period is None else F.to_date("requested_at").cast("string")
     dims = s.select(
         bucket.alias("trend"),
@@ -209,7 +213,7 @@ def dashboard_report(
         _kpi_panel(global_kpis(requests), "global"),
         _kpi_panel(sliced_kpis(s), "kpi"),
         _panel(spread_counts.unionByName(status), None, None, None),
-        _panel(top_suppliers(s), "top_suppliers", "supplier_name", "revenue"),
+        _panel(top_suppliers(slice_requests(view, zone, period, activity)), "top_suppliers", "supplier_name", "revenue"),
     ]
     return reduce(DataFrame.unionByName, panels)
 
